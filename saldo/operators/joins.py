@@ -28,9 +28,7 @@ def left_join_scattered(
     executor loss sees the same keys.  Repeated right-hand keys
     multiply rows exactly as a plain left join does.
     """
-    tmp = f"__scatter_{left_key}"
-    spread = F.col(scatter_by) if isinstance(scatter_by, str) else scatter_by
-    scattered = F.coalesce(F.col(left_key), F.concat(F.lit(_SCATTER_PREFIX), spread.cast("string")))
-    lhs = left.withColumn(tmp, scattered)
-    cond = (lhs[tmp] == right[right_key]) & lhs[left_key].isNotNull()
-    return lhs.join(right, cond, "left").drop(tmp)
+    spread = left[scatter_by] if isinstance(scatter_by, str) else scatter_by
+    scattered = F.coalesce(left[left_key], F.concat(F.lit(_SCATTER_PREFIX), spread.cast("string")))
+    cond = (scattered == right[right_key]) & left[left_key].isNotNull()
+    return left.join(right, cond, "left")

@@ -240,3 +240,22 @@ def approx_distinct_clients_by_project(spark: SparkSession, tables_dir: str) ->
 
 def approx_heavy_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sketches.heavy_payers(_tables(spark, tables_dir).pagos_recibidos)
+
+
+# -- pseudonymised receivables ------------------------------------------------------
+
+
+def pseudonymised_receivables(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
+    from saldo.operators import privacy
+
+    return privacy.pseudonymised_receivables(_tables(spark, tables_dir).cuotas_planas, salt)
+
+
+def receivables_kpis(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
+    from saldo.operators import privacy
+
+    return privacy.receivables_kpis(pseudonymised_receivables(spark, tables_dir, salt))
+
+
+def approx_unique_clients(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
+    return _sketches.approx_unique_clients(pseudonymised_receivables(spark, tables_dir, salt))

@@ -16,9 +16,9 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One source table, ``<tables_dir>/<name>.parquet``, with its declared schema."""
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return conform(df, TABLES[name])
+    """One source table, ``<tables_dir>/<name>.parquet``, read with its declared
+    schema: no footer scan to infer it, and only the columns a query uses are read."""
+    return spark.read.schema(TABLES[name]).parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 class SourceTables:
@@ -27,11 +27,15 @@ class SourceTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        frames = self.__dict__.setdefault("_frames", {})
+        if name not in frames:
+            frames[name] = read_table(self.spark, self.tables_dir, name)
+        return frames[name]
 
     def register_views(self, names=None) -> None:
         """Register tables as temporary views under their own names."""
