@@ -259,3 +259,60 @@ def receivables_kpis(spark: SparkSession, tables_dir: str, salt: str) -> DataFra
 
 def approx_unique_clients(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
     return _sketches.approx_unique_clients(pseudonymised_receivables(spark, tables_dir, salt))
+
+
+def payer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import clusters
+
+    return clusters.payer_clusters(contract_ledger(spark, tables_dir))
+
+
+# -- jobs that write: each runs in a fresh folder under the session's checkpoint root --
+
+
+def daily_collections_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import daily_run
+
+    return daily_run.daily_collections_run(spark, tables_dir)
+
+
+def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import daily_run
+
+    return daily_run.stage_audit(spark, tables_dir)
+
+
+def snapshot_contract_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import daily_run
+
+    return daily_run.snapshot_contract_ledger(spark, tables_dir)
+
+
+def export_ledgers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import daily_run
+
+    return daily_run.export_ledgers_csv(spark, tables_dir)
+
+
+def sales_extract_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import sales_extract
+
+    return sales_extract.sales_extract_sql(spark, tables_dir)
+
+
+def day_over_day_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import history
+
+    return history.day_over_day_changes_query(spark, tables_dir)
+
+
+def ledger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import history
+
+    return history.ledger_history(spark, tables_dir)
+
+
+def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import history
+
+    return history.incremental_ledger_merge(spark, tables_dir)
