@@ -47,6 +47,9 @@ def _nearest(centroids: list[tuple[float, float]]) -> Column:
 
 
 def _seed(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    if k < 2:
+        first = points.select("x", "y").limit(1).collect()
+        return [(first[0]["x"], first[0]["y"])] if first else []
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
