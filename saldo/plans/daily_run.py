@@ -228,10 +228,15 @@ def snapshot_contract_ledger(
 
 
 def export_ledgers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the contract ledger as headed CSV and read it back with its schema."""
-    from saldo.queries import contract_ledger
-
-    ledger = contract_ledger(spark, tables_dir)
-    path = new_work_dir(spark, "csv-export")
-    sinks.write_csv(ledger, path)
-    return sinks.read_csv(spark, path, ledger.schema)
+    """Run the daily job, export its ledgers and extracts as headed CSV, and return
+    the contract ledger read back from CSV with its own schema."""
+    from saldo.plans.publish import export_run_csv
+
+    root = new_work_dir(spark, "csv-export")
+    run = DailyRun(spark, tables_dir, _join(root, "run"))
+    ledger = run.run()
+    outputs = {name: run.path(name) for name in ("sales", "payments", "ledger", "items", "top")}
+    if not run.item_payments_found:
+        outputs.pop("items")
+    exported = export_run_csv(spark, outputs, _join(root, "csv"))
+    return sinks.read_csv(spark, exported["ledger"], ledger.schema)

@@ -316,3 +316,36 @@ def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     from saldo.plans import history
 
     return history.incremental_ledger_merge(spark, tables_dir)
+
+
+def payment_quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine job: flagged rows written as a table, counts audited."""
+    from saldo.plans.audit import AuditLog
+    from saldo.plans.publish import quarantine_payments
+    from saldo.workspace import new_work_dir
+
+    work = new_work_dir(spark, "quarantine")
+    return quarantine_payments(
+        spark, _tables(spark, tables_dir).pagos_recibidos, work + "/cuarentena", AuditLog(spark, work + "/audit")
+    )
+
+
+def publish_pseudonymised_receivables(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
+    from saldo.plans.publish import publish_pseudonymised_receivables as publish
+    from saldo.workspace import new_work_dir
+
+    return publish(spark, _tables(spark, tables_dir).cuotas_planas, new_work_dir(spark, "anon"), salt)
+
+
+def bi_gold_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import outlook
+
+    t = _tables(spark, tables_dir)
+    return outlook.bi_gold_view(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades)
+
+
+def cashflow_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import outlook
+
+    t = _tables(spark, tables_dir)
+    return outlook.cashflow_forecast(t.cuotas, t.pagos_cliente)
