@@ -349,3 +349,10 @@ def cashflow_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return outlook.cashflow_forecast(t.cuotas, t.pagos_cliente)
+
+
+def default_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import risk
+
+    t = _tables(spark, tables_dir)
+    return risk.default_risk_scores(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades)
