@@ -185,10 +185,13 @@ def sales_with_dimensions(
     )
     proj = proyectos.select(F.col("codigo").alias("_p_codigo"), F.col("nombre").alias("_p_nombre"))
 
-    df = left_join_scattered(sales, "codigo_proforma", res, "_r_codigo", "id_proceso")
-    df = left_join_scattered(df, "documento_cliente", cli, "_c_documento", "id_proceso")
+    df = left_join_scattered(sales, "documento_cliente", cli, "_c_documento", "id_proceso")
     df = left_join_scattered(df, "codigo_unidad", main_unit, "_m_codigo", "id_proceso")
     df = left_join_scattered(df, "codigo_proyecto", proj, "_p_codigo", "id_proceso")
+    # The reservation join comes last and on the plain contract code: the result is
+    # then hash-partitioned by contract, which the ledger's join with the paid totals
+    # (aggregated by contract) reuses without another shuffle of the sales.
+    df = df.join(res, df["codigo_proforma"] == res["_r_codigo"], "left")
 
     df = df.select(
         "_r_codigo",
