@@ -18,7 +18,7 @@ from saldo.functions.money import MONEY, sum_money, zero
 from saldo.operators.ledger import contract_ledger
 from saldo.operators.payments import PAYMENT_COLUMNS, contract_level_payments
 from saldo.sources.schemas import PAGOS_RECIBIDOS
-from saldo.streaming.changelog import Changelog
+from saldo.streaming.changelog import DEFAULT_FULL_EVERY, Changelog
 
 DEFAULT_TRIGGER = {"availableNow": True}
 LATE_AFTER_DAYS = 30
@@ -70,11 +70,15 @@ def _paid_rows(updates: DataFrame) -> DataFrame:
 
 
 def start_paid_by_contract(
-    stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    full_every: int = DEFAULT_FULL_EVERY,
 ) -> StreamingQuery:
     """Keep contract-level paid totals current: after every micro-batch the totals
     of the contracts it paid are written to the sink's changelog."""
-    sink = Changelog(sink_dir)
+    sink = Changelog(sink_dir, ["codigo_proforma"], full_every)
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         sink.write_batch(_paid_rows(updates), batch_id)
@@ -83,14 +87,19 @@ def start_paid_by_contract(
 
 
 def read_paid_by_contract(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return Changelog(sink_dir).current(spark, ["codigo_proforma"])
+    return Changelog(sink_dir, ["codigo_proforma"]).current(spark)
 
 
 # -- contract ledger --------------------------------------------------------------------
 
 
 def start_contract_ledger(
-    stream: DataFrame, sales: DataFrame, ledger_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    sales: DataFrame,
+    ledger_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    full_every: int = DEFAULT_FULL_EVERY,
 ) -> StreamingQuery:
     """Keep the contract ledger current: after every micro-batch, the ledger rows of
     the contracts it paid are recomputed from their running totals and upserted.
@@ -98,7 +107,7 @@ def start_contract_ledger(
     ``sales`` is the sales base as a static table (best a written one).  Before the
     first batch the ledger holds every sale with nothing paid.
     """
-    sink = Changelog(ledger_dir)
+    sink = Changelog(ledger_dir, ["codigo_proforma"], full_every)
     spark = sales.sparkSession
     try:
         spark.read.parquet(sink.batch_path(-1)).schema
@@ -117,7 +126,7 @@ def start_contract_ledger(
 
 
 def read_contract_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return Changelog(ledger_dir).current(spark, ["codigo_proforma"])
+    return Changelog(ledger_dir, ["codigo_proforma"]).current(spark)
 
 
 # -- de-duplication ---------------------------------------------------------------------
@@ -178,9 +187,13 @@ def daily_collections_updates(stream: DataFrame) -> DataFrame:
 
 
 def start_daily_collections(
-    stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    stream: DataFrame,
+    sink_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    full_every: int = DEFAULT_FULL_EVERY,
 ) -> StreamingQuery:
-    sink = Changelog(sink_dir)
+    sink = Changelog(sink_dir, ["dia", "nivel"], full_every)
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(
@@ -192,7 +205,7 @@ def start_daily_collections(
 
 
 def read_daily_collections(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return Changelog(sink_dir).current(spark, ["dia", "nivel"])
+    return Changelog(sink_dir, ["dia", "nivel"]).current(spark)
 
 
 def sum_check(df: DataFrame) -> DataFrame:

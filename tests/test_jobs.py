@@ -86,6 +86,21 @@ def test_streaming_totals_equal_batch_totals(spark, small_dir, tmp_path):
     assert _same(sp.read_paid_by_contract(spark, sink), queries.paid_by_contract(spark, small_dir))
 
 
+@pytest.mark.parametrize("full_every", [2, 3])
+def test_streaming_ledger_with_full_batches(spark, small_dir, tmp_path, full_every):
+    t = SourceTables(spark, small_dir)
+    sales_path = str(tmp_path / "sales")
+    queries.load_sales_base(t).write.parquet(sales_path)
+    src = str(tmp_path / "src")
+    _stream_source(spark, t.pagos_recibidos, src, 7)
+    ledger_dir, chk = str(tmp_path / "ledger"), str(tmp_path / "chk")
+    sp.start_contract_ledger(
+        sp.payment_stream(spark, src), spark.read.parquet(sales_path), ledger_dir, chk, full_every=full_every
+    ).awaitTermination()
+    assert os.path.isdir(os.path.join(ledger_dir, "_full"))
+    assert _same(sp.read_contract_ledger(spark, ledger_dir), queries.contract_ledger(spark, small_dir))
+
+
 def test_streaming_dedup_keeps_case_and_space_variants(spark, tmp_path):
     from saldo.sources.schemas import PAGOS_RECIBIDOS
 
