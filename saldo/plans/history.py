@@ -182,6 +182,7 @@ def ledger_history(spark: SparkSession, tables_dir: str, days: list | None = Non
 # -- incremental merge ------------------------------------------------------------------
 
 LEDGER_BUCKETS = 64
+FOLD_AFTER = 30
 
 
 def _bucket(codigo: Column, buckets: int) -> Column:
@@ -204,13 +205,26 @@ class LedgerStore:
     commits by appending its batch ids to the log.  Totals folders without a commit
     are ignored, so a merge stopped part-way and run again counts every payment
     once, and a batch offered twice is skipped.
+
+    When more than ``fold_after`` committed totals folders exist, a merge first folds
+    them into one (per-contract sums) and records which folders the fold replaces in
+    ``folds``; readers then use the fold instead, so a rebuild reads a bounded number
+    of folders however many days have been merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sales: DataFrame, buckets: int = LEDGER_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        sales: DataFrame,
+        buckets: int = LEDGER_BUCKETS,
+        fold_after: int = FOLD_AFTER,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.sales = sales
         self.buckets = buckets
+        self.fold_after = fold_after
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -224,10 +238,37 @@ class LedgerStore:
             raise
 
     def _committed_merges(self) -> list[str]:
+        """Totals folders in force: committed merges and folds, minus folded ones."""
         log = self._read("applied")
-        if log is None:
-            return []
-        return [r["merge_id"] for r in log.select("merge_id").distinct().collect()]
+        merges = set() if log is None else {r["merge_id"] for r in log.select("merge_id").distinct().collect()}
+        folds = self._read("folds")
+        if folds is not None:
+            rows = folds.collect()
+            merges |= {r["fold_id"] for r in rows}
+            merges -= {r["folded"] for r in rows}
+        return sorted(merges)
+
+    def fold(self) -> None:
+        """Replace the committed totals folders by one folder of per-contract sums."""
+        merges = self._committed_merges()
+        if len(merges) < 2:
+            return
+        fold_id = f"fold-{uuid.uuid4().hex}"
+        folded = (
+            self._totals(merges)
+            .groupBy("codigo_proforma", "bucket")
+            .agg(
+                sum_money("total_pagado").alias("total_pagado"),
+                F.sum("n_pagos").cast("bigint").alias("n_pagos"),
+                F.max("fecha_ultimo_pago").alias("fecha_ultimo_pago"),
+            )
+            .withColumn("batch", F.lit(fold_id))
+            .select("batch", "codigo_proforma", "total_pagado", "n_pagos", "fecha_ultimo_pago", "bucket")
+        )
+        folded.write.mode("overwrite").parquet(self._path(f"totals/merge={fold_id}"))
+        self.spark.createDataFrame([(fold_id, m) for m in merges], "fold_id string, folded string").write.mode(
+            "append"
+        ).parquet(self._path("folds"))
 
     def _totals(self, merges: list[str]) -> DataFrame | None:
         totals = self._read("totals")
@@ -262,13 +303,15 @@ class LedgerStore:
 
     def merge(self, payments: DataFrame, batch: Column | str) -> None:
         """Merge every batch of ``payments`` (batch id from ``batch``) not yet applied."""
+        if len(self._committed_merges()) > self.fold_after:
+            self.fold()
         committed = self._committed_merges()
         batch_col = F.col(batch) if isinstance(batch, str) else batch
         keyed = payments.withColumn("batch", batch_col.cast("string"))
         log = self._read("applied")
         if log is not None:
             keyed = keyed.join(log.select("batch").distinct(), "batch", "left_anti")
-        merge_id = uuid.uuid4().hex
+        merge_id = f"m-{uuid.uuid4().hex}"
         pending_path = self._path(f"pending/merge={merge_id}")
         keyed.select("batch").distinct().write.mode("overwrite").parquet(pending_path)
         partial = (

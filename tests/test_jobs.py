@@ -62,6 +62,17 @@ def test_merge_twice_changes_nothing(spark, small_dir, tmp_path):
     assert _same(store.ledger(), queries.contract_ledger(spark, small_dir).where(F.lit(True)))
 
 
+def test_merges_with_folding_equal_the_ledger(spark, small_dir, tmp_path):
+    t = SourceTables(spark, small_dir)
+    store = LedgerStore(spark, str(tmp_path / "store"), queries.load_sales_base(t), buckets=4, fold_after=2)
+    year = F.year("registrado_en").cast("string")
+    for limit in (2021, 2022, 2023, 2024, 2025):
+        store.merge(t.pagos_recibidos.where(F.year("registrado_en") < limit), year)
+    assert any(m.startswith("fold-") for m in store._committed_merges())
+    store.merge(t.pagos_recibidos, F.coalesce(year, F.lit("sin_fecha")))
+    assert _same(store.ledger(), queries.contract_ledger(spark, small_dir))
+
+
 def test_ledger_history_paid_never_drops_without_reversals(spark, small_dir):
     rows = ledger_history(spark, small_dir).orderBy("snapshot_date").collect()
     assert len(rows) == 24
