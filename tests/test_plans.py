@@ -38,3 +38,17 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
 def test_top_debts_is_a_top_k_not_a_sort(spark, small_dir):
     plan = _plan(queries.top_debts(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_payments_are_combined_before_the_shuffle(spark, tmp_path):
+    # Made-up sheet where one contract holds a third of the rows.
+    from saldo.operators.payments import paid_by_contract
+    from saldo.sources.schemas import PAGOS_RECIBIDOS
+
+    rows = [("HOT" if i % 3 == 0 else f"C{i}", None, None, None, None, "2024-01-01", None, None, None, None, None, None) for i in range(300)]
+    df = spark.createDataFrame(rows, PAGOS_RECIBIDOS)
+    path = str(tmp_path / "pagos")
+    df.write.parquet(path)
+    plan = _plan(paid_by_contract(spark.read.schema(PAGOS_RECIBIDOS).parquet(path)))
+    exchange_at = plan.index("Exchange hashpartitioning(codigo_proforma")
+    assert "partial_sum" in plan[exchange_at:], "partial aggregation must run below the shuffle"
