@@ -340,14 +340,16 @@ class LedgerStore:
         return self.spark.read.parquet(self._path("ledger")).select(*LEDGER_COLUMNS)
 
 
-def incremental_ledger_merge(spark: SparkSession, tables_dir: str, rounds=("2023-01-01", "2025-01-01", None)) -> DataFrame:
+def incremental_ledger_merge(
+    spark: SparkSession, tables_dir: str, offer_limits=("2023-01-01", "2025-01-01", None)
+) -> DataFrame:
     """Merge the payments sheet in daily batches (UTC keying day), in date order:
-    each round merges every batch keyed before its limit, so batches of earlier
-    rounds are offered again and skipped.  Returns the stored ledger."""
+    each merge offers every batch keyed before its limit (``None``: all), so batches
+    merged earlier are offered again and skipped.  Returns the stored ledger."""
     sales, pagos = _load(spark, tables_dir)
     store = LedgerStore(spark, new_work_dir(spark, "ledger-store"), sales)
     batch_day = F.coalesce(utc_date("registrado_en").cast("string"), F.lit("sin_fecha"))
-    for limit in rounds:
+    for limit in offer_limits:
         offered = pagos if limit is None else pagos.where(utc_date("registrado_en") < F.lit(as_date(limit)))
         store.merge(offered, batch_day)
     return store.ledger()
