@@ -356,3 +356,10 @@ def default_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return risk.default_risk_scores(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades)
+
+
+def days_to_pay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import paytime
+
+    t = _tables(spark, tables_dir)
+    return paytime.days_to_pay(t.pagos_cliente, t.cuotas, t.unidades, t.clientes)
