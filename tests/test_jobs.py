@@ -125,3 +125,23 @@ def test_streaming_dedup_keeps_case_and_space_variants(spark, tmp_path):
     sink, chk = str(tmp_path / "sink"), str(tmp_path / "chk")
     sp.start_payment_dedup(sp.payment_stream(spark, src), sink, chk).awaitTermination()
     assert sorted(r["codigo_proforma"] for r in sp.read_parquet_sink(spark, sink).collect()) == ["PF1", "PF1 ", "pf1"]
+
+
+def test_command_line_daily_run(spark, small_dir, tmp_path):
+    from saldo import jobs
+
+    out = str(tmp_path / "cli")
+    jobs.main(["daily", "--tables", small_dir, "--out", out, "--as-of", "2026-06-30", "--snapshot"])
+    assert spark.read.parquet(out + "/cobranzas_report").count() == queries.contract_ledger(spark, small_dir).count()
+    assert os.path.isdir(out + "/snapshots/snapshot_date=2026-06-30")
+
+
+def test_command_line_pseudonymise_reads_salt_from_file(spark, small_dir, tmp_path):
+    from saldo import jobs
+
+    salt_file = tmp_path / "salt"
+    salt_file.write_text("made-up-test-salt\n")
+    out = str(tmp_path / "anon")
+    jobs.main(["pseudonymise", "--tables", small_dir, "--out", out, "--salt-file", str(salt_file)])
+    written = spark.read.parquet(out + "/cuentas_por_cobrar_anon")
+    assert written.count() == queries.pseudonymised_receivables(spark, small_dir, "made-up-test-salt").count()
