@@ -5,7 +5,7 @@ price paid (0 without a price, capped at 2).  Spark ML's k-means|| seeds the
 centroids; Lloyd steps written as column expressions then run until the centroids
 no longer move, so the result is an exact fixed point: every centroid is the mean
 of its members and every point is nearest to its own centroid.  Each step is one
-pass over the points with a k-row result; the points are checkpointed once.
+pass over the points with a k-row result; the points are written once and read back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.workspace import materialize
+
 DEFAULT_K = 4
 MAX_STEPS = 200
 RATIO_CAP = 2.0
@@ -85,7 +87,7 @@ def _lloyd(points: DataFrame, centroids: list[tuple[float, float]], k: int) -> l
 
 
 def payer_clusters(ledger: DataFrame, k: int = DEFAULT_K, seed: int = 7) -> DataFrame:
-    points = client_points(ledger).checkpoint(eager=True)
+    points = materialize(client_points(ledger), "payer-points")
     centroids = _seed(points, k, seed)
     while len(centroids) < k:
         centroids.append(centroids[-1] if centroids else (0.0, 0.0))

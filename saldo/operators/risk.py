@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import as_date
 from saldo.functions.labels import OPEN_INSTALMENT_STATES
 from saldo.operators.payments import contract_level_payments
+from saldo.workspace import materialize
 
 SERIOUS_DAYS = 90
 HOLDOUT_PERCENT = 20
@@ -99,7 +100,7 @@ def default_risk_scores(
     as_of = as_date(as_of)
     features = contract_features(ledger, pagos, as_of)
     late = serious_arrears(cuotas, unidades, as_of).withColumn("_late", F.lit(1))
-    data = (
+    data = materialize(
         features.join(late, "codigo_proforma", "left")
         .withColumn("mora_grave", F.coalesce(F.col("_late"), F.lit(0)).cast("int"))
         .drop("_late")
@@ -109,8 +110,8 @@ def default_risk_scores(
             F.when(F.pmod(F.xxhash64("codigo_proforma"), F.lit(100)) < holdout_percent, F.lit("prueba")).otherwise(
                 F.lit("entrenamiento")
             ),
-        )
-        .checkpoint(eager=True)
+        ),
+        "risk-features",
     )
     pipeline = Pipeline(
         stages=[

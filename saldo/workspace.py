@@ -42,3 +42,16 @@ def _join(root: str, name: str) -> str:
     if "://" in root or root.startswith("file:"):
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()`` (a lost executor rereads
+    files instead of recomputing the plan), and also works in sessions where
+    ``checkpoint()`` cannot serialize its plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
