@@ -6,7 +6,8 @@ as-of date.  Features come from the contract ledger and the payments sheet only
 the deed, add-on flags, share of reversals), never from the instalments, so the score
 describes payment behaviour.  A logistic regression (Spark ML, trained by distributed
 gradient aggregation) is fitted on a deterministic 80 % of the contracts, chosen by a
-hash of the contract code; the other 20 % are held out to measure it.
+hash of the contract code; the other 20 % are held out to measure it.  Scores are
+the fitted coefficients applied as column expressions.
 """
 
 from __future__ import annotations
@@ -95,7 +96,6 @@ def default_risk_scores(
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     as_of = as_date(as_of)
     features = contract_features(ledger, pagos, as_of)
@@ -121,14 +121,15 @@ def default_risk_scores(
         ]
     )
     model = pipeline.fit(data.where(F.col("conjunto") == "entrenamiento"))
-    scored = model.transform(data)
-    return scored.select(
-        "codigo_proforma",
-        vector_to_array("probability")[1].alias("riesgo"),
-        "mora_grave",
-        "conjunto",
-        *FEATURES,
-    )
+    scaler, logistic = model.stages[1], model.stages[2]
+    # Score with the fitted numbers as column expressions: one linear term per
+    # feature inside whole-stage code generation, no model object in the tasks.
+    linear = F.lit(float(logistic.intercept))
+    for name, mean, std, coef in zip(FEATURES, scaler.mean, scaler.std, logistic.coefficients):
+        if std > 0 and coef != 0:
+            linear = linear + F.lit(float(coef)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
+    riesgo = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+    return data.select("codigo_proforma", riesgo.alias("riesgo"), "mora_grave", "conjunto", *FEATURES)
 
 
 def holdout_auc(scores: DataFrame) -> float:
