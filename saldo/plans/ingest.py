@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saldo.operators.payments import MissingColumnsError, conform_payment_sheet, missing_required_columns
 from saldo.plans.audit import AuditLog
@@ -38,7 +37,3 @@ def validate_payment_sheet(sheet: DataFrame, audit: AuditLog | None = None) -> D
     if missing:
         raise MissingColumnsError(missing)
     return conform_payment_sheet(sheet)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
