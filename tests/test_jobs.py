@@ -145,3 +145,24 @@ def test_command_line_pseudonymise_reads_salt_from_file(spark, small_dir, tmp_pa
     jobs.main(["pseudonymise", "--tables", small_dir, "--out", out, "--salt-file", str(salt_file)])
     written = spark.read.parquet(out + "/cuentas_por_cobrar_anon")
     assert written.count() == queries.pseudonymised_receivables(spark, small_dir, "made-up-test-salt").count()
+
+
+def test_audit_metrics_agree_with_reports(spark, small_dir, tmp_path):
+    from saldo.operators.payments import payment_levels
+    from saldo.operators.reports import portfolio_kpis
+
+    run = DailyRun(spark, small_dir, str(tmp_path / "out"), as_of="2026-06-30")
+    ledger = run.run()
+    audit = {r["etapa"]: r for r in run.audit.read().collect()}
+    assert set(audit) == {"extract_redshift_ventas", "extract_excel_pagos", "transform_cobranzas", "report_summary"}
+    assert all(r["fin"] >= r["inicio"] for r in audit.values())
+    sales_m = audit["extract_redshift_ventas"]["metricas"]
+    assert sales_m["columns"] == ",".join(queries.sales_base(spark, small_dir).columns)
+    kpis = portfolio_kpis(ledger).first()
+    m = audit["transform_cobranzas"]["metricas"]
+    assert int(m["rows_out"]) == kpis["rows_out"] and int(m["ventas_con_deuda"]) == kpis["ventas_con_deuda"]
+    assert m["deuda_total"] == f"{kpis['deuda_total']:.2f}" and m["top_deuda_max"] == f"{kpis['top_deuda_max']:.2f}"
+    levels = {r["nivel"]: r["filas"] for r in payment_levels(SourceTables(spark, small_dir).pagos_recibidos).collect()}
+    assert int(m["filas_ninguno"]) == levels["ninguno"]
+    assert m["item_report_generated"] == ("true" if levels["item"] > 0 else "false")
+    assert audit["extract_excel_pagos"]["metricas"]["missing_required_columns"] == ""
