@@ -52,3 +52,9 @@ def test_payments_are_combined_before_the_shuffle(spark, tmp_path):
     plan = _plan(paid_by_contract(spark.read.schema(PAGOS_RECIBIDOS).parquet(path)))
     exchange_at = plan.index("Exchange hashpartitioning(codigo_proforma")
     assert "partial_sum" in plan[exchange_at:], "partial aggregation must run below the shuffle"
+
+
+def test_sales_scope_reaches_the_procesos_scan(spark, small_dir):
+    plan = _plan(queries.sales_base(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "procesos.parquet" in line]
+    assert any("PushedFilters: [IsNotNull(nombre), IsNotNull(estado), In(tipo_unidad_principal" in s for s in scans)
