@@ -94,3 +94,17 @@ def combine(*parts: np.ndarray) -> np.ndarray:
     for part in parts[1:]:
         out = mix(out * _BASE + part)
     return out
+
+
+def span_hashes_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """As :func:`span_hashes`, for many calls on the same bytes and spans of one size."""
+    held = _sums.get("of")
+    if held is None or held[0] is not data:
+        span_hashes(data, starts[:0], starts[:0])  # makes sure of enough powers
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=sums[1:])
+        _sums["of"] = held = (data, sums)
+    return (held[1][starts + size] - held[1][starts]) * _powers[1][starts]
+
+
+_sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import byte_bpe, decontamination, line_runs, lm_filter, near_duplicates, toxicity
+from saldo.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    line_runs,
+    lm_filter,
+    near_duplicates,
+    nearest,
+    personal_data,
+    repeated_bytes,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +77,44 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations and describes what can be read back from the result."""
+    chats = chat_format.format_chats(turns)
+    learned = chat_format.learned_text(F.col("segments"))
+    back = chats.select("conv_id", "formatted", "valid", learned.alias("learned"), chat_format.parse(F.col("formatted")).alias("turns"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur twice, as a digest."""
+    cleaned = repeated_bytes.remove_repeated(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = table(spark, tables_dir, "documents")
+    tagged = personal_data.tag(docs, personal_data.fit(docs))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    placed = F.concat("base", "added")
+    by_kind = F.sort_array(F.transform(placed, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return tagged.select("doc_id", *map(number, personal_data.KINDS), F.sha2(line(F.col("base")), 256).alias("base_sha256"), line(by_kind).alias("spans"))
