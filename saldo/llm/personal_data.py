@@ -102,6 +102,14 @@ class Field:
     near: np.ndarray
     same: np.ndarray
 
+    def own(self, form: str, key: str) -> np.ndarray:
+        """The potential of a form.  One that the patterns haven't met may be the end of one
+        that they have: a number without its country code."""
+        if form in self.forms:
+            return self.forms[form]
+        whole = [known for known in self.forms if known.endswith(form)] if len(key) >= 9 else []
+        return np.log(0.95 * np.exp(self.forms[min(whole)]) + 0.05 / len(self.unseen)) if whole else self.unseen
+
 
 def _label_of(start: int, end: int, spans: list[tuple[int, int, int]]) -> int:
     return next((kind for kind, a, b in spans if a < end and start < b), _NOTHING)
@@ -142,13 +150,13 @@ def fit(docs: DataFrame, text_column: str = "text") -> Field:
         else:
             near[int(name), kind] += n
     near = near * near.sum() / np.outer(near.sum(1), near.sum(0))
-    same = np.full((size, size), 0.02) + np.eye(size) * 0.98
+    same = np.full((size, size), 0.005) + np.eye(size) * 0.98
     return Field({k: np.log(v / v.sum()) for k, v in forms.items() if v.sum() > 3}, np.full(size, -np.log(size)), np.log(near) / 4, np.log(same))
 
 
 def _label(field: Field, mentions: list[tuple[int, int, str, str]], spans: list[tuple[int, int, int]]) -> np.ndarray:
     """Each mention's probabilities of the kinds and of nothing, by loopy message passing."""
-    own = np.array([field.forms.get(form, field.unseen) for _, _, form, _ in mentions])
+    own = np.array([field.own(form, key) for _, _, form, key in mentions])
     for i, (start, end, _, _) in enumerate(mentions):
         if (kind := _label_of(start, end, spans)) != _NOTHING:
             own[i] = np.where(np.arange(_NOTHING + 1) == kind, 0, -30)
