@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from saldo.llm import arrays
 
 #: Merges are replayed once for so many bytes of text, or fewer at a partition's end.
-REPLAY_BYTES = 32 << 20
+REPLAY_BYTES = 16 << 20
 _NONE = 1 << 30
 _SIGN, _LETTER, _DIGIT, _BLANK = range(4)
 _SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
