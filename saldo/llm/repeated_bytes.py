@@ -122,7 +122,7 @@ def _sort_directly(text: _Text, places: np.ndarray) -> np.ndarray:
         new = np.r_[True, group[1:] != group[:-1]]
         begins = np.flatnonzero(new)
         sizes = np.diff(np.append(begins, len(slot)))
-        for span in (128, 32):  # what a whole group has in common is skipped
+        for span in (256, 128, 64, 32, 16, 8):  # to the word where the group first differs
             found = text.hashes(at[slot] + np.minimum(depth, LENGTH), span)
             same = np.logical_and.reduceat(np.r_[True, found[1:] == found[:-1]] | new, begins)
             depth = depth + span * np.repeat(same, sizes)
