@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from saldo.functions.text import col_of
 
 # An ISO day, optionally followed by one space and a clock time.
-_ISO_DAY_WITH_TIME = r"^\d{4}-\d{2}-\d{2}( \d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-_ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_DAY_WITH_TIME = r"^\d{4}-\d{2}-\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
+_ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def payment_date(c: Column | str) -> Column:

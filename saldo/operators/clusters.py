@@ -17,6 +17,8 @@ from saldo.workspace import materialize
 
 DEFAULT_K = 4
 MAX_STEPS = 200
+# Means of the same points differ by less than this when they are added up in another order.
+SETTLED = 1e-11
 RATIO_CAP = 2.0
 
 
@@ -75,15 +77,16 @@ def _lloyd(points: DataFrame, centroids: list[tuple[float, float]], k: int) -> l
             d = (F.col("x") - F.col("_cx")) ** 2 + (F.col("y") - F.col("_cy")) ** 2
             cx = F.element_at(F.array(*[F.lit(c[0]) for c in new]), F.col("cluster") + 1)
             cy = F.element_at(F.array(*[F.lit(c[1]) for c in new]), F.col("cluster") + 1)
-            far = assigned.withColumns({"_cx": cx, "_cy": cy}).orderBy(d.desc()).select("x", "y").limit(1).collect()
-            if far:
-                new[missing[0]] = (far[0]["x"], far[0]["y"])
+            far = assigned.withColumns({"_cx": cx, "_cy": cy}).select("x", "y", d.alias("d")).orderBy(F.desc("d")).limit(1).collect()
+            if not far or far[0]["d"] < SETTLED:
+                return new  # fewer distinct points than clusters: some stay empty
+            new[missing[0]] = (far[0]["x"], far[0]["y"])
             centroids = new
             continue
-        if new == centroids:
+        if all(abs(a - b) < SETTLED for old, now in zip(centroids, new) for a, b in zip(old, now)):
             return new
         centroids = new
-    return centroids
+    raise RuntimeError(f"clusters still move after {MAX_STEPS} steps")
 
 
 def payer_clusters(ledger: DataFrame, k: int = DEFAULT_K, seed: int = 7) -> DataFrame:

@@ -1,6 +1,7 @@
 """The flat instalment export as headed CSV.
 
-Every column is read as text, so identifiers keep their leading zeros; then the
+Columns are found by their names in the header, in any order, and a missing one is an
+error.  Every column is read as text, so identifiers keep their leading zeros; then the
 amount becomes ``decimal(18,2)`` and the due date a ``yyyy-MM-dd`` date, unreadable
 values NULL.  Empty fields are NULL; any other text is kept exactly, white space
 included.
@@ -10,14 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from saldo.functions.dates import iso_date
 from saldo.functions.money import MONEY
 from saldo.sources.schemas import CUOTAS_PLANAS
 
-TEXT_SCHEMA = StructType([StructField(f.name, StringType(), True) for f in CUOTAS_PLANAS.fields])
-
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -33,8 +31,8 @@ READ_OPTIONS = {
 
 
 def read_flat_instalments_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.schema(TEXT_SCHEMA).options(**READ_OPTIONS).csv(path)
-    text = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in TEXT_SCHEMA.fields}
+    raw = spark.read.options(**READ_OPTIONS).csv(path)  # text columns, named by the header
+    text = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in CUOTAS_PLANAS.fields}
     return raw.select(
         text["estado"].alias("estado"),
         text["codigo_proforma"].alias("codigo_proforma"),

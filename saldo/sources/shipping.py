@@ -8,6 +8,7 @@ session with ``SparkContext.addPyFile``, once per session.
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -30,17 +31,12 @@ def _zip_package(package_dir: str, target: str) -> str:
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Add a zip of ``package_dir`` (default: this package) to the session."""
-    from saldo.workspace import new_work_dir
-
     package_dir = package_dir or os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     key = (id(spark.sparkContext), package_dir)
     if key in _SHIPPED:
         return
-    folder = new_work_dir(spark, "pyfiles")
-    local = folder[len("file:") :] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise RuntimeError("install the package on the executors; its zip can only be built on a local path")
-    os.makedirs(local, exist_ok=True)
-    zipped = _zip_package(package_dir, os.path.join(local, os.path.basename(package_dir) + ".zip"))
+    # Only the driver reads this folder: addPyFile sends the zip to the executors.
+    folder = tempfile.mkdtemp(prefix="saldo-pyfiles-")
+    zipped = _zip_package(package_dir, os.path.join(folder, os.path.basename(package_dir) + ".zip"))
     spark.sparkContext.addPyFile(zipped)
     _SHIPPED.add(key)

@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 def read_warehouse_table(
     spark: SparkSession,
     url: str,
-    table_or_query: str,
+    table: str | None,
     split_column: str,
     lower_bound: int,
     upper_bound: int,
     num_partitions: int,
     properties: dict | None = None,
     fetch_size: int = 10_000,
+    query: str | None = None,
 ) -> DataFrame:
-    """A table name, or query text wrapped as a derived table, read in ranges."""
-    source = table_or_query
-    if source.lstrip().lower().startswith(("select", "with")):
-        source = f"({source}) AS warehouse_query"
+    """A table, or the result of a query instead, read in ranges."""
+    if (table is None) == (query is None):
+        raise ValueError("give either a table or a query")
+    source = table or f"({query}) AS warehouse_query"
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
     return spark.read.jdbc(

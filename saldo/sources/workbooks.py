@@ -17,6 +17,7 @@ import io
 import posixpath
 import re
 import zipfile
+from datetime import datetime, time, timedelta
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
@@ -88,6 +89,40 @@ def _number_text(raw: str) -> str:
     return text
 
 
+# Number formats that every workbook has for dates and times.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_NOT_FORMAT = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show a number as a date."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for own in styles.iter(f"{{{_NS['m']}}}numFmt"):
+        if re.search("[ymdhs]", _NOT_FORMAT.sub("", own.get("formatCode", "")).lower()):
+            dates.add(int(own.get("numFmtId")))
+    cells = styles.find("m:cellXfs", _NS)
+    return {i for i, xf in enumerate(cells if cells is not None else ()) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _first_day(zf: zipfile.ZipFile) -> datetime:
+    """The day that the workbook's date numbers count from."""
+    settings = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+
+
+def _date_text(raw: str, first_day: datetime) -> str:
+    """A date cell as ``yyyy-MM-dd``, with its time if it has one."""
+    try:
+        instant = first_day + timedelta(seconds=round(float(raw) * 86400))
+    except (ValueError, OverflowError):
+        return raw
+    return instant.strftime("%Y-%m-%d" if instant.time() == time() else "%Y-%m-%d %H:%M:%S")
+
+
 def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str | None]] | None:
     """Rows of one sheet as lists of cell texts (NULL for empty cells), or ``None``
     when the content is not a workbook or has no such sheet."""
@@ -102,6 +137,7 @@ def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str
     if "xl/sharedStrings.xml" in zf.namelist():
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
+    date_styles, first_day = _date_styles(zf), _first_day(zf)
     sheet = ET.fromstring(zf.read(part))
     rows: list[list[str | None]] = []
     for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -124,6 +160,10 @@ def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str
                 value = "TRUE" if v.text == "1" else "FALSE"
             elif kind in ("str", "e"):
                 value = v.text
+            elif kind == "d":
+                value = v.text.replace("T", " ").removesuffix("Z").removesuffix(" 00:00:00")
+            elif int(c.get("s", 0)) in date_styles:
+                value = _date_text(v.text, first_day)
             else:
                 value = _number_text(v.text)
             cells[col] = value if value != "" else None

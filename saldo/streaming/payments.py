@@ -22,10 +22,6 @@ from saldo.streaming.changelog import DEFAULT_FULL_EVERY, Changelog
 
 DEFAULT_TRIGGER = {"availableNow": True}
 LATE_AFTER_DAYS = 30
-# How far behind the newest keying instant a repeat may still arrive.  Rows arrive in
-# keying order and a repeat carries the same instant, so no row is ever behind the
-# watermark; the delay only bounds how long seen rows are kept in state.
-DEDUP_WATERMARK = "1 day"
 
 
 def payment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -137,11 +133,13 @@ def start_payment_dedup(
     sink_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-    watermark: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Pass each distinct payment row on once, when it first arrives, appending to a
-    Parquet sink (exactly-once through the sink's own commit log)."""
-    distinct = stream.withWatermark("registrado_en", watermark).dropDuplicates(list(PAYMENT_COLUMNS))
+    Parquet sink (exactly-once through the sink's own commit log).
+
+    Seen rows stay in the state store for good, since a branch may send a file of any age:
+    use the RocksDB state store, which keeps them on disk."""
+    distinct = stream.dropDuplicates(list(PAYMENT_COLUMNS))
     return _writer(distinct, checkpoint_dir, trigger, "append").format("parquet").option("path", sink_dir).start()
 
 
