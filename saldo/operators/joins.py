@@ -1,4 +1,4 @@
-"""Join helpers that keep NULL keys from piling up in one shuffle partition."""
+"""Join helpers that keep NULL keys and hot keys from piling up in one shuffle partition."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ def left_join_scattered(
     right: DataFrame,
     right_key: str,
     scatter_by: str | Column,
+    salts: int = 1,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key``.
 
@@ -27,8 +28,17 @@ def left_join_scattered(
     be deterministic (a row id or a hash of the row), so a recomputed task after an
     executor loss sees the same keys.  Repeated right-hand keys
     multiply rows exactly as a plain left join does.
+
+    With ``salts`` above 1 the rows of every key are dealt over that many partitions and
+    the right side is repeated for each: for a large left side with hot keys and a much
+    smaller right side.
     """
     spread = left[scatter_by] if isinstance(scatter_by, str) else scatter_by
-    scattered = F.coalesce(left[left_key], F.concat(F.lit(_SCATTER_PREFIX), spread.cast("string")))
-    cond = (scattered == right[right_key]) & left[left_key].isNotNull()
-    return left.join(right, cond, "left")
+    # Compared as text, so that the stand-in also fits numeric keys.
+    scattered = F.coalesce(left[left_key].cast("string"), F.concat(F.lit(_SCATTER_PREFIX), spread.cast("string")))
+    if salts == 1:
+        return left.join(right, (scattered == right[right_key].cast("string")) & left[left_key].isNotNull(), "left")
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salt = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
+    cond = (scattered == right[right_key].cast("string")) & (salt == right["_salt"]) & left[left_key].isNotNull()
+    return left.join(right, cond, "left").drop("_salt")

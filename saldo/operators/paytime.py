@@ -2,11 +2,9 @@
 likely to be paid.
 
 History: each client payment is matched to the latest due date of the same client
-and contract on or before the payment day (an as-of join), within ``lookback_days``;
-the lag is the days between them.  The as-of join is an equi-join on (client,
-contract, month): each payment is expanded to the months of its look-back window and
-meets only the instalments due in those months, so no task holds a whole contract's
-history.  Repeated payment rows of one day count once as an event.
+and contract on or before the payment day, however long ago; the lag is the days between
+them.  Payment days and due dates are de-duplicated, put in one order per client and
+contract, and each payment day takes the last due date before it.
 
 Prediction: the median lag of the instalment's own client and contract, else of the
 client, else of everyone (``base`` says which), added to the due date.
@@ -14,13 +12,13 @@ client, else of everyone (``base`` says which), added to the due date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.labels import OPEN_INSTALMENT_STATES
 from saldo.functions.text import norm_label
+from saldo.workspace import materialize
 
-LOOKBACK_DAYS = 366
 MEDIAN_ACCURACY = 10_000
 
 
@@ -34,54 +32,32 @@ def _due_dates(cuotas: DataFrame, unidades: DataFrame, clientes: DataFrame) -> D
     )
 
 
-def payment_lags(
-    pagos_cliente: DataFrame,
-    cuotas: DataFrame,
-    unidades: DataFrame,
-    clientes: DataFrame,
-    lookback_days: int = LOOKBACK_DAYS,
-) -> DataFrame:
+def payment_lags(pagos_cliente: DataFrame, cuotas: DataFrame, unidades: DataFrame, clientes: DataFrame) -> DataFrame:
     """One row per distinct (client, contract, payment day) with the latest due date
-    on or before it (``fecha_vcto``) and the lag in days; NULL when none is due
-    within the look-back."""
+    on or before it (``fecha_vcto``) and the lag in days; NULL when none was due yet."""
     events = (
         pagos_cliente.where(
             F.col("cliente").isNotNull() & F.col("unidad").isNotNull() & F.col("fecha_pago").isNotNull()
         )
-        .select("cliente", "unidad", "fecha_pago")
+        .select("cliente", "unidad", F.col("fecha_pago").alias("_dia"), F.lit(None).cast("date").alias("_vcto"))
         .distinct()
     )
-    expanded = events.withColumn(
-        "_mes",
-        F.explode(
-            F.sequence(
-                F.trunc(F.date_sub("fecha_pago", lookback_days), "month"),
-                F.trunc("fecha_pago", "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ),
-    )
     due = (
         _due_dates(cuotas, unidades, clientes)
-        .select(
-            F.col("cliente").alias("_d_cliente"),
-            F.col("unidad").alias("_d_unidad"),
-            F.col("fecha_vcto"),
-        )
+        .where(F.col("cliente").isNotNull() & F.col("unidad").isNotNull())
+        .select("cliente", "unidad", F.col("fecha_vcto").alias("_dia"), F.col("fecha_vcto").alias("_vcto"))
         .distinct()
-        .withColumn("_d_mes", F.trunc("fecha_vcto", "month"))
     )
-    cond = (
-        (expanded["cliente"] == due["_d_cliente"])
-        & (expanded["unidad"] == due["_d_unidad"])
-        & (expanded["_mes"] == due["_d_mes"])
-        & (due["fecha_vcto"] <= expanded["fecha_pago"])
-        & (due["fecha_vcto"] >= F.date_sub(expanded["fecha_pago"], lookback_days))
+    until_day = Window.partitionBy("cliente", "unidad").orderBy("_dia").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    matched = expanded.join(due, cond, "left").groupBy("cliente", "unidad", "fecha_pago").agg(
-        F.max("fecha_vcto").alias("fecha_vcto")
+    return (
+        events.unionByName(due)
+        .withColumn("fecha_vcto", F.max("_vcto").over(until_day))
+        .where(F.col("_vcto").isNull())
+        .select("cliente", "unidad", F.col("_dia").alias("fecha_pago"), "fecha_vcto")
+        .withColumn("dias", F.datediff("fecha_pago", "fecha_vcto"))
     )
-    return matched.withColumn("dias", F.datediff("fecha_pago", "fecha_vcto"))
 
 
 def days_to_pay(
@@ -92,6 +68,7 @@ def days_to_pay(
 ) -> DataFrame:
     """Predicted payment lag for every open instalment with a due date."""
     lags = payment_lags(pagos_cliente, cuotas, unidades, clientes).where(F.col("dias").isNotNull())
+    lags = materialize(lags, "payment-lags")  # three aggregates read them
     median = F.percentile_approx("dias", 0.5, MEDIAN_ACCURACY)
     by_contract = lags.groupBy(F.col("cliente").alias("_k_cliente"), F.col("unidad").alias("_k_unidad")).agg(
         median.alias("_m_contrato")

@@ -70,7 +70,7 @@ sale_addons_all AS (
          ELSE 'departamento solo' END AS tipo_compra
   FROM addon_flags
 ),
-sales_wide AS (
+sales_any_state AS (
   SELECT a.*,
     r.codigo_proforma AS r_codigo, r.precio_venta AS precio_venta_depa_soles, r.fecha_inicio AS fecha_separacion,
     c.documento AS c_documento, c.nombres AS c_nombres, c.apellidos AS c_apellidos, c.medio_captacion,
@@ -81,7 +81,10 @@ sales_wide AS (
   LEFT JOIN clientes c ON c.documento = a.documento_cliente
   LEFT JOIN unidades m ON m.codigo = a.codigo_unidad
   LEFT JOIN proyectos pr ON pr.codigo = a.codigo_proyecto
-  WHERE a.estado = 'Activo' AND a.fecha_minuta >= (SELECT cutoff FROM params)
+  WHERE a.fecha_minuta >= (SELECT cutoff FROM params)
+),
+sales_wide AS (
+  SELECT * FROM sales_any_state WHERE estado = 'Activo'
 ),
 sales_base_wide AS (
   SELECT codigo_proforma, codigo_unidad, documento_cliente,
@@ -198,4 +201,18 @@ balances AS (
               ELSE greatest(date_diff('day', r.fecha_vencimiento, (SELECT as_of FROM params)), 0) END AS INTEGER) AS dias_mora
   FROM open_receivables r
   LEFT JOIN paid_by_client_unit p ON p.cliente = r.cliente AND p.unidad = r.unidad
+),
+dias AS (
+  SELECT id_cuota, dia, sum(monto) OVER (PARTITION BY id_cuota ORDER BY dia) AS total
+  FROM (SELECT id_cuota, fecha_abono AS dia, sum(monto) AS monto FROM abonos_cuota
+        WHERE id_cuota IS NOT NULL AND fecha_abono IS NOT NULL AND monto IS NOT NULL GROUP BY ALL)
+),
+solo_uno AS (
+  SELECT regla, clave, min(codigo_proforma) AS codigo
+  FROM (
+    SELECT codigo_proforma, unnest(['codigo', 'unidad', 'documento']) AS regla,
+      lower(regexp_replace(unnest([codigo_proforma, codigo_unidad, documento_cliente]), '^\s+|\s+$', '', 'g')) AS clave
+    FROM procesos WHERE regexp_replace(codigo_proforma, '^\s+|\s+$', '', 'g') <> ''
+  )
+  WHERE clave <> '' GROUP BY regla, clave HAVING count(DISTINCT codigo_proforma) = 1
 )

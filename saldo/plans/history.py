@@ -1,8 +1,8 @@
 """Ledger history: day-over-day changes, dated snapshots and incremental merges.
 
 All three rebuild the contract ledger "as known at the end of day D": from only
-the payment rows keyed (``registrado_en``, UTC) on or before D.  They read the
-payments once and compute every requested day in the same pass.
+the payment rows keyed (``registrado_en``, UTC) on or before D.  Day-over-day changes
+also take sales back to the state they had then.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from saldo.functions.dates import as_date, payment_date, utc_date
 from saldo.functions.labels import priority_bucket
 from saldo.functions.money import MONEY, outstanding_debt, paid_ratio, sum_money, zero
 from saldo.operators.ledger import LEDGER_COLUMNS, contract_ledger
-from saldo.operators.payments import contract_level_payments
-from saldo.operators.sales import SALES_BASE_COLUMNS
+from saldo.operators.payments import contract_level_payments, paid_by_contract
+from saldo.operators.sales import SALES_BASE_COLUMNS, sales_base
 from saldo.sources import sinks
 from saldo.sources.tables import SourceTables
 from saldo.workspace import new_work_dir
@@ -106,12 +106,37 @@ def ledgers_per_day(sales: DataFrame, pagos: DataFrame, days: list[_dt.date]) ->
     return df.select(*LEDGER_COLUMNS, "snapshot_date")
 
 
-def day_over_day_changes(sales: DataFrame, pagos: DataFrame, day: _dt.date | str = DEFAULT_DAY) -> DataFrame:
-    """Contracts whose debt or paid total differs between the ledger as known at the
-    end of ``day`` and at the end of the day before, with the kind of change."""
+def procesos_as_of(procesos: DataFrame, cambios: DataFrame, day: _dt.date) -> DataFrame:
+    """Commercial steps with the state they had at the end of ``day`` (UTC): what the first
+    later change replaced, or today's state without one."""
+    later = (
+        cambios.where(utc_date("cambiado_en") > F.lit(day))
+        .groupBy(F.col("id_proceso").alias("_id"))
+        .agg(F.min(F.struct("cambiado_en", "id_cambio", "estado_anterior")).alias("_change"))
+    )
+    then = F.when(F.col("_id").isNull(), F.col("estado")).otherwise(F.col("_change.estado_anterior"))
+    return procesos.join(later, procesos["id_proceso"] == later["_id"], "left").withColumn("estado", then).select(*procesos.columns)
+
+
+def ledger_as_of(tables: SourceTables, day: _dt.date) -> DataFrame:
+    """The contract ledger at the end of ``day``: sales deeded by then, in the state of then,
+    and payments keyed by then."""
+    procesos = procesos_as_of(tables.procesos, tables.cambios_estado, day)
+    sales = sales_base(procesos, tables.clientes, tables.unidades, tables.proyectos).where(F.col("fecha_minuta") <= F.lit(day))
+    return contract_ledger(sales, paid_by_contract(tables.pagos_recibidos.where(utc_date("registrado_en") <= F.lit(day))))
+
+
+def day_over_day_changes(tables: SourceTables, day: _dt.date | str = DEFAULT_DAY) -> DataFrame:
+    """Contracts whose debt or paid total differs between the ledger at the end of ``day``
+    and at the end of the day before, with the kind of change."""
     today = as_date(day)
     yesterday = today - _dt.timedelta(days=1)
-    both = ledgers_per_day(sales, pagos, [yesterday, today]).where(F.col("codigo_proforma").isNotNull())
+    both = (
+        ledger_as_of(tables, yesterday)
+        .withColumn("snapshot_date", F.lit(yesterday))
+        .unionByName(ledger_as_of(tables, today).withColumn("snapshot_date", F.lit(today)))
+        .where(F.col("codigo_proforma").isNotNull())
+    )
     is_today = F.col("snapshot_date") == F.lit(today)
 
     def on(day_flag: Column, column: str) -> Column:
@@ -166,8 +191,7 @@ def _load(spark: SparkSession, tables_dir: str):
 
 
 def day_over_day_changes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales, pagos = _load(spark, tables_dir)
-    return day_over_day_changes(sales, pagos)
+    return day_over_day_changes(SourceTables(spark, tables_dir))
 
 
 def ledger_history(spark: SparkSession, tables_dir: str, days: list | None = None) -> DataFrame:

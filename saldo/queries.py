@@ -363,3 +363,27 @@ def days_to_pay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return paytime.days_to_pay(t.pagos_cliente, t.cuotas, t.unidades, t.clientes)
+
+
+# -- settlement and repair -----------------------------------------------------------
+
+
+def apply_payments_oldest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import settlement
+    from saldo.workspace import new_work_dir
+
+    return settlement.apply_payments_oldest_first(_tables(spark, tables_dir), new_work_dir(spark, "applied"))
+
+
+def instalment_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import settlement
+    from saldo.workspace import new_work_dir
+
+    return settlement.instalment_settlement(_tables(spark, tables_dir), new_work_dir(spark, "settled"))
+
+
+def repair_payment_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import repair
+
+    t = _tables(spark, tables_dir)
+    return repair.repair_payment_codes(t.pagos_recibidos, t.procesos)

@@ -117,6 +117,22 @@ PAGOS_CLIENTE = _schema(
     ("fecha_pago", DateType()),
 )
 
+# State changes of commercial steps, and receipts booked to scheduled instalments.
+CAMBIOS_ESTADO = _schema(
+    ("id_cambio", LongType()),
+    ("id_proceso", LongType()),
+    ("estado_anterior", StringType()),
+    ("estado_nuevo", StringType()),
+    ("cambiado_en", TimestampType()),
+)
+
+ABONOS_CUOTA = _schema(
+    ("id_abono", LongType()),
+    ("id_cuota", LongType()),
+    ("monto", MONEY),
+    ("fecha_abono", DateType()),
+)
+
 TABLES = {
     "procesos": PROCESOS,
     "clientes": CLIENTES,
@@ -126,4 +142,6 @@ TABLES = {
     "cuotas": CUOTAS,
     "cuotas_planas": CUOTAS_PLANAS,
     "pagos_cliente": PAGOS_CLIENTE,
+    "cambios_estado": CAMBIOS_ESTADO,
+    "abonos_cuota": ABONOS_CUOTA,
 }

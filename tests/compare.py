@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("procesos", "clientes", "unidades", "proyectos", "pagos_recibidos", "cuotas", "cuotas_planas", "pagos_cliente")
+TABLES = ("procesos", "clientes", "unidades", "proyectos", "pagos_recibidos", "cuotas", "cuotas_planas", "pagos_cliente", "cambios_estado", "abonos_cuota")
 
 
 def duckdb_rows(tables_dir: str, sql: str):

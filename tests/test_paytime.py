@@ -25,7 +25,7 @@ def test_lags_match_brute_force(spark, small_dir):
     expected = {}
     for ev in events.itertuples(index=False):
         cand = due[(due["cliente"] == ev.cliente) & (due["unidad"] == ev.unidad)]
-        cand = cand[(cand["fecha_vcto"] <= ev.fecha_pago) & (cand["fecha_vcto"] >= ev.fecha_pago - dt.timedelta(days=366))]
+        cand = cand[cand["fecha_vcto"] <= ev.fecha_pago]
         expected[(ev.cliente, ev.unidad, ev.fecha_pago)] = cand["fecha_vcto"].max() if len(cand) else None
 
     assert len(got) == len(expected)

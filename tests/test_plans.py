@@ -58,3 +58,13 @@ def test_sales_scope_reaches_the_procesos_scan(spark, small_dir):
     plan = _plan(queries.sales_base(spark, small_dir))
     scans = [line for line in plan.splitlines() if "procesos.parquet" in line]
     assert any("PushedFilters: [IsNotNull(nombre), IsNotNull(estado), In(tipo_unidad_principal" in s for s in scans)
+
+
+@pytest.mark.parametrize("name", ["unmatched_payments", "item_payment_mismatches", "repair_payment_codes"])
+def test_payments_of_one_contract_are_dealt_over_many_tasks(spark, small_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(queries, name)(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "pmod(xxhash64(" in plan and "_salt" in plan
