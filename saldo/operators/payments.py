@@ -31,6 +31,14 @@ def missing_required_columns(df: DataFrame) -> list[str]:
     return sorted(c for c in SHEET_REQUIRED if c not in present)
 
 
+def with_normal_headers(df: DataFrame) -> DataFrame:
+    """The sheet as read, its headers stripped and lower-cased; of equal ones the first stays."""
+    by_name = {}
+    for c in df.columns:
+        by_name.setdefault(normalise_header(c), c)
+    return df.select([F.col(f"`{c}`").alias(name) for name, c in by_name.items()])
+
+
 def conform_payment_sheet(df: DataFrame) -> DataFrame:
     """Strip and lower-case headers and return the eleven sheet columns.
 

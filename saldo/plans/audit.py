@@ -11,6 +11,7 @@ import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType, TimestampType
 
 AUDIT_SCHEMA = StructType(
@@ -70,5 +71,12 @@ class AuditLog:
         row = (st.name, st.started, max(finished, st.started), dict(st.metrics))
         self.spark.createDataFrame([row], AUDIT_SCHEMA).write.mode("append").parquet(self.path)
 
+    def append_each(self, name: str, rows: DataFrame, started: _dt.datetime) -> None:
+        """One audit row for each of ``rows``, its columns as metrics, written in parallel."""
+        metrics = F.create_map(*[x for c in rows.columns for x in (F.lit(c), F.col(c).cast("string"))])
+        rows.select(
+            F.lit(name).alias("etapa"), F.lit(started).alias("inicio"), F.current_timestamp().alias("fin"), metrics.alias("metricas")
+        ).write.mode("append").parquet(self.path)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path)

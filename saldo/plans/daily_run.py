@@ -4,11 +4,11 @@ Stages, each audited:
 
 1. ``extract_redshift_ventas`` -- build the sales base from the warehouse tables and
    write the sales extract.
-2. ``extract_excel_pagos`` -- conform the payments sheet (headers stripped and
-   lower-cased); a sheet without contract code or amount fails the run after its
-   audit row is written.  The sheet is written as read.
-3. ``transform_cobranzas`` -- build and write the contract ledger, and the item
-   ledger when any item-tagged payment exists.
+2. ``extract_excel_pagos`` -- write the payments sheet as read, only its headers
+   stripped and lower-cased; a sheet without contract code or amount fails the run
+   after its audit row is written.
+3. ``transform_cobranzas`` -- conform the written sheet, build and write the contract
+   ledger, and the item ledger (empty when no item-tagged payment exists).
 4. ``report_summary`` -- write the summary record and the top ten debts.
 5. ``snapshot`` (optional) -- replace the as-of day of the ledger snapshot table.
 
@@ -34,9 +34,10 @@ from saldo.operators import payments as payment_ops
 from saldo.operators import reports
 from saldo.operators.sales import DEFAULT_CUTOFF, sales_base
 from saldo.plans.audit import AuditLog
+from saldo.plans.ingest import ingest_payment_workbooks
 from saldo.sources import sinks
 from saldo.sources.tables import SourceTables
-from saldo.workspace import new_work_dir
+from saldo.workspace import materialize, new_work_dir
 
 OUTPUTS = {
     "sales": "extract_ventas",
@@ -54,6 +55,17 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name if "://" in root or root.startswith("file:") else os.path.join(root, name)
 
 
+def write_summary(ledger: DataFrame, summary_path: str, top_path: str, audit: AuditLog) -> None:
+    """Write the formatted total debt and number of indebted sales as a record, and the ten
+    largest debts as a table in their order."""
+    with audit.stage("report_summary") as st:
+        sinks.write_json_record(reports.summary_record(ledger), summary_path)
+        obs = Observation("top")
+        top = reports.collections_summary(ledger, 10).observe(obs, F.count(F.lit(1)).alias("rows"))
+        sinks.write_parquet(top.coalesce(1), top_path)
+        st.record(top_rows=obs.get["rows"], path=summary_path)
+
+
 class DailyRun:
     """One daily run over a folder of source tables, writing under ``out_root``.
 
@@ -109,30 +121,23 @@ class DailyRun:
             if missing:
                 st.record(rows=sheet.count(), missing_required_columns=missing)
                 raise payment_ops.MissingColumnsError(missing)
-            conformed = payment_ops.conform_payment_sheet(sheet)
-            level = payment_level("tipo_item", "codigo_item")
             obs = Observation("payments")
-            observed = conformed.observe(
-                obs,
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(level == "ninguno").alias("ninguno"),
-                F.count_if(level == "item").alias("item"),
-            )
-            sinks.write_parquet(observed, self.path("payments"))
-            m = obs.get
-            self.half_tagged_rows = m["ninguno"]
-            self.item_payments_found = m["item"] > 0
-            st.record(rows=m["rows"], missing_required_columns=[], path=self.path("payments"))
+            as_read = payment_ops.with_normal_headers(sheet).observe(obs, F.count(F.lit(1)).alias("rows"))
+            sinks.write_parquet(as_read, self.path("payments"))
+            self.item_payments_found = self.half_tagged_rows = None
+            st.record(rows=obs.get["rows"], missing_required_columns=[], path=self.path("payments"))
 
     def _written(self, output: str) -> DataFrame:
         return self.spark.read.parquet(self.path(output))
 
+    def _written_payments(self) -> DataFrame:
+        return payment_ops.conform_payment_sheet(self._written("payments"))
+
     def _payment_facts(self) -> None:
-        """Half-tagged row count and item-payment presence from the written sheet,
-        for a stage run without the payments stage in the same process."""
+        """Half-tagged row count and item-payment presence from the written sheet."""
         if self.item_payments_found is None:
             level = payment_level("tipo_item", "codigo_item")
-            row = self._written("payments").agg(
+            row = self._written_payments().agg(
                 F.count_if(level == "ninguno").alias("ninguno"), F.count_if(level == "item").alias("item")
             ).first()
             self.half_tagged_rows = row["ninguno"]
@@ -142,7 +147,7 @@ class DailyRun:
         with self.audit.stage("transform_cobranzas") as st:
             self._payment_facts()
             sales = self._written("sales")
-            pagos = self._written("payments")
+            pagos = self._written_payments()
             ledger = ledger_ops.contract_ledger(sales, payment_ops.paid_by_contract(pagos))
             obs = Observation("ledger")
             observed = ledger.observe(
@@ -153,9 +158,9 @@ class DailyRun:
                 F.coalesce(F.max("deuda_pendiente"), zero()).alias("top_deuda_max"),
             )
             sinks.write_parquet(observed, self.path("ledger"))
-            if self.item_payments_found:
-                items = ledger_ops.item_ledger(sales, payment_ops.paid_by_item(pagos))
-                sinks.write_parquet(items, self.path("items"))
+            items = ledger_ops.item_ledger(sales, payment_ops.paid_by_item(pagos))
+            # Written empty without item payments, so that no earlier run's rows stay.
+            sinks.write_parquet(items if self.item_payments_found else items.limit(0), self.path("items"))
             m = obs.get
             st.record(
                 rows_out=m["rows_out"],
@@ -168,12 +173,7 @@ class DailyRun:
             )
 
     def report(self) -> None:
-        with self.audit.stage("report_summary") as st:
-            ledger = self._written("ledger")
-            sinks.write_json_record(reports.summary_record(ledger), self.path("summary"))
-            top = reports.collections_summary(ledger, 10)
-            sinks.write_parquet(top.coalesce(1), self.path("top"))
-            st.record(top_rows=10, path=self.path("summary"))
+        write_summary(self._written("ledger"), self.path("summary"), self.path("top"), self.audit)
 
     def take_snapshot(self) -> None:
         with self.audit.stage("snapshot") as st:
@@ -205,6 +205,25 @@ def daily_collections_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_daily_collections(spark, tables_dir, new_work_dir(spark, "daily-run"))
 
 
+def collections_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the summary of the contract ledger into a fresh folder; the ten largest debts."""
+    from saldo.queries import contract_ledger
+
+    out_root = new_work_dir(spark, "summary")
+    ledger = materialize(contract_ledger(spark, tables_dir), "ledger")
+    top_path = _join(out_root, OUTPUTS["top"])
+    write_summary(ledger, _join(out_root, OUTPUTS["summary"]), top_path, AuditLog(spark, _join(out_root, OUTPUTS["audit"])))
+    return spark.read.parquet(top_path)
+
+
+def collections_from_workbooks(spark: SparkSession, tables_dir: str, workbooks: str, out_root: str, **params) -> DataFrame:
+    """The daily run with the payments of a folder of workbooks; stops before any output is
+    replaced when a workbook lacks a required column."""
+    audit = AuditLog(spark, _join(out_root, OUTPUTS["audit"]))
+    payments = ingest_payment_workbooks(spark, workbooks, new_work_dir(spark, "workbook-rows"), audit)
+    return run_daily_collections(spark, tables_dir, out_root, payments=payments, **params)
+
+
 def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit rows of one daily run with default parameters."""
     run = DailyRun(spark, tables_dir, new_work_dir(spark, "daily-run"))
@@ -236,7 +255,5 @@ def export_ledgers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = DailyRun(spark, tables_dir, _join(root, "run"))
     ledger = run.run()
     outputs = {name: run.path(name) for name in ("sales", "payments", "ledger", "items", "top")}
-    if not run.item_payments_found:
-        outputs.pop("items")
     exported = export_run_csv(spark, outputs, _join(root, "csv"))
     return sinks.read_csv(spark, exported["ledger"], ledger.schema)

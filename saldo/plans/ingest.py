@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldo.operators.payments import MissingColumnsError, conform_payment_sheet, missing_required_columns
 from saldo.plans.audit import AuditLog
 from saldo.sources import sinks
-from saldo.sources.workbooks import read_workbook_rows, rows_per_file
+from saldo.sources.workbooks import read_workbook_rows, sheet_rows, workbook_counts
+
+
+class WorkbookColumnsError(ValueError):
+    """Workbooks lack required columns."""
+
+    def __init__(self, missing: dict[str, str]):
+        self.missing = missing
+        super().__init__("missing required columns: " + "; ".join(f"{path}: {columns}" for path, columns in missing.items()))
 
 
 def ingest_payment_workbooks(spark: SparkSession, folder: str, out_path: str, audit: AuditLog) -> DataFrame:
     """Load every ``pagos`` sheet of a folder of workbooks into one payments table.
 
-    The decoded rows are written once; the per-file row counts for the audit table
-    are then computed from the written table, not by decoding again.
+    The decoded rows are written once.  Each workbook gets an audit row ``libro_pagos`` with
+    its rows and missing columns; then workbooks without a required column are refused,
+    all of them by name.
     """
     with audit.stage("extract_excel_pagos") as st:
-        raw = read_workbook_rows(spark, folder)
-        sinks.write_parquet(raw, out_path)
+        sinks.write_parquet(read_workbook_rows(spark, folder), out_path)
         written = spark.read.parquet(out_path)
-        per_file = {r["_archivo"]: r["filas"] for r in rows_per_file(written).collect()}
-        st.record(files=len(per_file), rows=sum(per_file.values()))
-        for path, n in sorted(per_file.items()):
-            st.record(**{f"rows:{path}": n})
-    return conform_payment_sheet(written.drop("_archivo", "_fila"))
+        per_file = workbook_counts(written)
+        audit.append_each("libro_pagos", per_file, st.started)
+        refused = F.col("columnas_faltantes") != ""
+        totals = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("filas").alias("rows"), F.count_if(refused).alias("refused")).first()
+        st.record(files=totals["files"], rows=totals["rows"] or 0, refused=totals["refused"])
+        if totals["refused"]:
+            raise WorkbookColumnsError({r["archivo"]: r["columnas_faltantes"] for r in per_file.where(refused).orderBy("archivo").toLocalIterator()})
+    return conform_payment_sheet(sheet_rows(written))
 
 
 def validate_payment_sheet(sheet: DataFrame, audit: AuditLog | None = None) -> DataFrame:

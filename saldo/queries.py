@@ -111,7 +111,10 @@ def top_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collections_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _reports.collections_summary(contract_ledger(spark, tables_dir))
+    """The summary job: writes its record, table and audit row."""
+    from saldo.plans import daily_run
+
+    return daily_run.collections_summary(spark, tables_dir)
 
 
 def debt_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from saldo.operators.payments import conform_payment_sheet, normalise_header
 from saldo.sources.shipping import ship_package
-from saldo.sources.schemas import SHEET_COLUMNS
+from saldo.sources.schemas import SHEET_COLUMNS, SHEET_REQUIRED
 
 SHEET_NAME = "pagos"
 
@@ -40,9 +40,10 @@ _NS = {
 _R_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-# Decoded rows: the file, the row number in the sheet and the cell texts by header.
+# Decoded rows: the file, the row number in the sheet and the cell texts by header.  The
+# header's own row (number 1) holds the required columns that the sheet lacks, if any.
 RAW_SCHEMA = StructType(
-    [StructField("_archivo", StringType(), False), StructField("_fila", LongType(), False)]
+    [StructField("_archivo", StringType(), False), StructField("_fila", LongType(), False), StructField("_faltan", StringType(), True)]
     + [StructField(c, StringType(), True) for c in SHEET_COLUMNS]
 )
 
@@ -173,39 +174,45 @@ def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str
 
 
 def _decode_files(batches):
+    """One frame per workbook, so a task holds the rows of one at a time."""
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = decode_sheet(bytes(content))
-            if not rows:
+            if rows is None:
                 continue
-            header = [normalise_header(h) if h is not None else None for h in rows[0]]
+            header = [normalise_header(h) if h is not None else None for h in (rows or [[]])[0]]
             positions = {name: header.index(name) for name in SHEET_COLUMNS if name in header}
+            missing = ",".join(sorted(c for c in SHEET_REQUIRED if c not in positions))
+            if not {"tipo_item", "codigo_item"} <= set(positions):  # one tag alone says nothing
+                positions = {name: i for name, i in positions.items() if name not in ("tipo_item", "codigo_item")}
+            out = [{"_archivo": path, "_fila": 1, "_faltan": missing}]
             for n, values in enumerate(rows[1:], start=2):
-                rec = {"_archivo": path, "_fila": n}
-                for name in SHEET_COLUMNS:
-                    i = positions.get(name)
-                    rec[name] = values[i] if i is not None and i < len(values) else None
-                out.append(rec)
-        yield pd.DataFrame(out, columns=RAW_SCHEMA.fieldNames())
+                cells = {name: values[i] for name, i in positions.items() if i < len(values)}
+                out.append({"_archivo": path, "_fila": n} | cells)
+            yield pd.DataFrame(out, columns=RAW_SCHEMA.fieldNames()).astype(object).where(lambda d: d.notna(), None)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Decoded rows of every ``pagos`` sheet in the folder, with file and row number."""
+    """Decoded rows of every ``pagos`` sheet in the folder, headers included, with file and
+    row number.  Spark deals the files over its read tasks by size; contents are not
+    shuffled."""
     ship_package(spark)
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    # Spread the files over the cluster: each workbook is decoded independently.
-    n_files = listing.select("path").count()
-    slots = max(1, min(n_files, spark.sparkContext.defaultParallelism * 4))
-    files = listing.select("path", "content").repartition(slots, "path")
-    return files.mapInPandas(_decode_files, RAW_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return files.select("path", "content").mapInPandas(_decode_files, RAW_SCHEMA)
+
+
+def sheet_rows(rows: DataFrame) -> DataFrame:
+    """The payments among decoded rows."""
+    return rows.where(F.col("_fila") > 1).drop("_archivo", "_fila", "_faltan")
 
 
 def read_payment_workbooks(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """The payments sheet from all workbooks of a folder: eleven typed columns."""
-    return conform_payment_sheet(read_workbook_rows(spark, folder, glob).drop("_archivo", "_fila"))
+    return conform_payment_sheet(sheet_rows(read_workbook_rows(spark, folder, glob)))
 
 
-def rows_per_file(rows: DataFrame) -> DataFrame:
-    """Rows read per workbook file, for the audit table."""
-    return rows.groupBy("_archivo").agg(F.count(F.lit(1)).alias("filas"))
+def workbook_counts(rows: DataFrame) -> DataFrame:
+    """Payment rows and missing required columns per workbook."""
+    return rows.groupBy(F.col("_archivo").alias("archivo")).agg(
+        F.count_if(F.col("_fila") > 1).alias("filas"), F.max("_faltan").alias("columnas_faltantes")
+    )

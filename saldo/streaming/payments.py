@@ -114,9 +114,12 @@ def start_contract_ledger(
         sink.write_batch(contract_ledger(sales, empty), -1)
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
-        paid = _paid_rows(updates)
-        touched = sales.join(paid.select("codigo_proforma"), "codigo_proforma", "left_semi")
-        sink.write_batch(contract_ledger(touched, paid), batch_id)
+        paid = _paid_rows(updates).persist()  # used twice; the totals are computed once
+        try:
+            touched = sales.join(paid.select("codigo_proforma"), "codigo_proforma", "left_semi")
+            sink.write_batch(contract_ledger(touched, paid), batch_id)
+        finally:
+            paid.unpersist()
 
     return _writer(paid_by_contract_updates(stream), checkpoint_dir, trigger, "update").foreachBatch(on_batch).start()
 

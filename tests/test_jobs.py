@@ -166,3 +166,32 @@ def test_audit_metrics_agree_with_reports(spark, small_dir, tmp_path):
     assert int(m["filas_ninguno"]) == levels["ninguno"]
     assert m["item_report_generated"] == ("true" if levels["item"] > 0 else "false")
     assert audit["extract_excel_pagos"]["metricas"]["missing_required_columns"] == ""
+
+
+def test_run_without_item_payments_leaves_no_earlier_item_rows(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    sheet = SourceTables(spark, small_dir).pagos_recibidos
+    first = DailyRun(spark, small_dir, out)
+    first.run()
+    assert spark.read.parquet(first.path("items")).count() > 0
+    assert _same(spark.read.parquet(first.path("payments")), sheet), "the extract holds the sheet as read"
+    DailyRun(spark, small_dir, out, payments=sheet.where("tipo_item IS NULL").drop("codigo_item")).run()
+    assert spark.read.parquet(first.path("items")).count() == 0
+
+
+def test_workbooks_without_required_columns_are_refused_by_name(spark, small_dir, tmp_path):
+    from saldo.plans.daily_run import collections_from_workbooks
+    from saldo.plans.ingest import WorkbookColumnsError
+    from tests.test_sources import PAGOS_SHEET, _workbook
+
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    # Made-up sheets: one lacks the amount and the contract code.
+    (folder / "bueno.xlsx").write_bytes(_workbook({"pagos": PAGOS_SHEET}, ["codigo_proforma", "tipo_item", "PF1", "PF2"]))
+    (folder / "malo.xlsx").write_bytes(_workbook({"pagos": '<row r="1"><c r="A1" t="str"><v>moneda</v></c></row>'}, []))
+    with pytest.raises(WorkbookColumnsError, match="malo.xlsx: codigo_proforma,monto_pagado") as refused:
+        collections_from_workbooks(spark, small_dir, str(folder), out)
+    assert len(refused.value.missing) == 1
+    assert os.listdir(out) == ["audit"]
+    books = [r["metricas"] for r in spark.read.parquet(out + "/audit").where("etapa = 'libro_pagos'").collect()]
+    assert {m["archivo"].rsplit("/", 1)[1]: m["columnas_faltantes"] for m in books} == {"bueno.xlsx": "", "malo.xlsx": "codigo_proforma,monto_pagado"}

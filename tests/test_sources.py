@@ -83,8 +83,9 @@ def test_read_payment_workbooks_folder(spark, tmp_path):
     rows = read_payment_workbooks(spark, str(tmp_path)).collect()
     assert len(rows) == 4
     assert sorted((r["codigo_proforma"], r["monto_pagado"], r["tipo_item"]) for r in rows) == [
-        ("PF1", D("1250.50"), " estacionamiento "),
-        ("PF1", D("1250.50"), " estacionamiento "),
+        # The sheet has no item code, so its item type says nothing.
+        ("PF1", D("1250.50"), None),
+        ("PF1", D("1250.50"), None),
         ("PF2", None, None),
         ("PF2", None, None),
     ]
