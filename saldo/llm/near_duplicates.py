@@ -8,8 +8,9 @@ one arrival for each shingle.  Two documents agree in a register with a probabil
 to their probability Jaccard similarity.
 
 Documents that agree in all registers of a band are candidates.  In each band's bucket the
-members are compared with one leader, not with each other; then, in buckets that still
-hold several groups, the documents of different groups are compared.  Two documents are
+members are compared with one leader, not with each other; then, of the buckets that still
+hold several groups, those documents of different groups are compared that have one of
+their rarest shingles in common.  Two documents are
 near duplicates if they share at least ``SIMILARITY`` of their distinct shingles, and a
 class is what such links connect, directly or over others.
 
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm import arrays
@@ -142,7 +143,7 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     links = materialize(_similar(buckets.where("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct(), sets), "links")
     groups = connected_components(links)
     rest = materialize(_regrouped(buckets.select("band", "doc"), groups), "open-buckets")
-    pairs = _pairs_between(rest)
+    pairs = _pairs_by_rare_shingles(rest, sets)
     more = _similar(pairs.join(links, ["a", "b"], "left_anti"), sets)
     groups = connected_components(materialize(links.unionByName(more), "links"))
     return (
@@ -151,11 +152,27 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
-def _pairs_between(members: DataFrame) -> DataFrame:
-    """Pairs of members of one bucket that are in different groups."""
-    one = members.select("band", F.col("doc").alias("a"), F.col("group").alias("of_a"))
-    other = members.select("band", F.col("doc").alias("b"), F.col("group").alias("of_b"))
-    return one.join(other, "band").where((F.col("of_a") != F.col("of_b")) & (F.col("a") < F.col("b"))).select("a", "b").distinct()
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that may be similar enough; none that is so is left out.
+
+    With the shingles of each set in one order, rarest first, what two sets share is at most
+    what follows their first common shingle.  So similar sets have a common one early on,
+    and a passage that many texts share, which comes late, joins none of them.
+    """
+    own = members.select("doc", "group").distinct()
+    each = sets.join(own, "doc").select("doc", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    found = each.groupBy("shingle").agg(F.count("*").alias("found"), (F.min("group") < F.max("group")).alias("shared"))
+    rarest_first = Window.partitionBy("doc").orderBy("found", "shingle")
+    left = F.col("n") - F.row_number().over(rarest_first) + 1
+    early = each.join(found, "shingle").withColumn("left", left).where(F.col("shared") & (F.col("left") >= SIMILARITY * F.col("n") - 1e-6))
+    early = materialize(early.select("shingle", "doc", "group", "n", "left"), "rare-shingles")
+    shorter = early.where((1 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("n") - 1e-6).alias("x")
+    enough = (1 + SIMILARITY) * F.least("x.left", "y.left") >= SIMILARITY * (F.col("x.n") + F.col("y.n")) - 1e-6
+    pairs = shorter.join(
+        early.alias("y"),
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & (F.struct("x.n", "x.doc") < F.struct("y.n", "y.doc")) & enough,
+    )
+    return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
 
 
 def is_first(id_column: str = "doc_id") -> Column:
