@@ -23,6 +23,8 @@ BI_EXTRA_COLUMNS = (
     "cuotas_abiertas",
     "cuotas_vencidas",
     "max_dias_mora_cuotas",
+    "pagado_cliente",
+    "saldo_cuotas",
 )
 
 
@@ -31,10 +33,11 @@ def bi_gold_view(
     pagos: DataFrame,
     cuotas: DataFrame,
     unidades: DataFrame,
+    pagos_cliente: DataFrame,
     as_of: _dt.date | str | None = None,
 ) -> DataFrame:
-    """The contract ledger with per-contract item payments, half-tagged payments and
-    open-instalment figures attached, for a dashboard tool.
+    """The contract ledger with per-contract item payments, half-tagged payments,
+    open-instalment figures and the balance after client payments, for a dashboard tool.
 
     Every attached side is aggregated per contract code before its join, so no join
     can multiply ledger rows; a contract with two ledger rows shows the same
@@ -82,9 +85,16 @@ def bi_gold_view(
         )
         .drop("_primera")
     )
+    by_client = (
+        pagos_cliente.where(F.col("unidad").isNotNull())
+        .groupBy(F.col("unidad").alias("_c_codigo"))
+        .agg(sum_money("monto").alias("pagado_cliente"))
+    )
     df = ledger.join(items, ledger["codigo_proforma"] == items["_i_codigo"], "left")
     df = df.join(half, df["codigo_proforma"] == half["_h_codigo"], "left")
     df = df.join(instalments, df["codigo_proforma"] == instalments["_q_codigo"], "left")
+    df = df.join(by_client, df["codigo_proforma"] == by_client["_c_codigo"], "left")
+    paid, due = F.coalesce("pagado_cliente", zero()), F.coalesce("por_cobrar_cuotas", zero())
     return df.select(
         *LEDGER_COLUMNS,
         F.coalesce("pagado_items", zero()).cast(MONEY).alias("pagado_items"),
@@ -94,6 +104,8 @@ def bi_gold_view(
         F.coalesce("cuotas_abiertas", F.lit(0)).cast("bigint").alias("cuotas_abiertas"),
         F.coalesce("cuotas_vencidas", F.lit(0)).cast("bigint").alias("cuotas_vencidas"),
         "max_dias_mora_cuotas",
+        paid.cast(MONEY).alias("pagado_cliente"),
+        (due - paid).cast(MONEY).alias("saldo_cuotas"),
     )
 
 

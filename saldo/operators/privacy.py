@@ -13,23 +13,27 @@ from saldo.functions.money import MONEY, sum_money
 PSEUDONYM_KEYS = ("cliente_anon", "unidad_anon", "tipo_item")
 
 
-def pseudonymised_receivables(cuotas_planas: DataFrame, salt: str) -> DataFrame:
-    """Open flat instalments summed per salted client hash, salted contract hash and
-    item code.  No name or document leaves this function.
-
-    Amounts are read as decimals (unreadable ones ignored, 0 when none) and due dates
-    as ``yyyy-MM-dd`` (other text NULL).  Hashing runs in Spark's built-in ``sha2``.
-    """
+def pseudonymised_rows(cuotas_planas: DataFrame, salt: str) -> DataFrame:
+    """Open flat instalments, one by one, with hashes in place of names and codes."""
     salt = require_salt(salt)
     open_rows = cuotas_planas.where(F.col("estado").isin(*OPEN_INSTALMENT_STATES))
-    keyed = open_rows.select(
+    return open_rows.select(
         client_pseudonym("nombres_cliente", "apellidos_cliente", "documento_cliente", salt).alias("cliente_anon"),
         unit_pseudonym("codigo_proforma", salt).alias("unidad_anon"),
         item_code_three_way("tipo").alias("tipo_item"),
         F.col("monto_programado").try_cast(MONEY).alias("_monto"),
         iso_date("fecha_vcto").alias("_vcto"),
     )
-    return keyed.groupBy(*PSEUDONYM_KEYS).agg(
+
+
+def pseudonymised_receivables(cuotas_planas: DataFrame, salt: str) -> DataFrame:
+    """Open flat instalments summed per salted client hash, salted contract hash and
+    item code.  No name or document leaves this function.
+
+    Amounts are read as decimals (unreadable ones ignored, 0 when none) and due dates
+    as ``yyyy-MM-dd`` (other text NULL).  Hashing runs in Spark's built-in ``sha2``.
+    """
+    return pseudonymised_rows(cuotas_planas, salt).groupBy(*PSEUDONYM_KEYS).agg(
         sum_money("_monto").alias("total_por_cobrar"), F.max("_vcto").alias("fecha_vencimiento")
     )
 

@@ -16,7 +16,7 @@ DEBT_QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_unique_clients(pseudonymised: DataFrame) -> DataFrame:
-    """Estimated number of distinct client pseudonyms (HyperLogLog++)."""
+    """Estimated number of distinct client pseudonyms (HyperLogLog++), summed up or not."""
     return pseudonymised.agg(
         F.approx_count_distinct("cliente_anon", DISTINCT_RSD).cast("double").alias("clientes_unicos_aprox")
     )
@@ -40,19 +40,18 @@ def approx_distinct_clients_by_project(sales: DataFrame) -> DataFrame:
 
 
 def heavy_payers(pagos: DataFrame, share: float = 0.01) -> DataFrame:
-    """Contracts holding at least ``share`` of all payment rows.
+    """Contracts holding at least ``share`` of all payment rows, with their estimated rows.
 
-    Rows are counted per contract with map-side partial aggregation, so a bulk
-    buyer's rows are combined before the shuffle; the total row count is a scalar
-    subquery.  The counts are exact, which is within any tolerance an estimate
-    would be allowed.
+    A frequent-items sketch and the row count come from one pass, and only sketches are
+    shuffled.  An estimate is off by less than a tenth of ``share``, and contracts are
+    listed from nine tenths of it on, so none with that share is missed.
     """
-    total = pagos.select(F.count(F.lit(1))).scalar()
-    counts = (
-        pagos.where(F.col("codigo_proforma").isNotNull())
-        .groupBy("codigo_proforma")
-        .agg(F.count(F.lit(1)).alias("_filas"))
+    most = int(2 / share) + 2  # no more contracts can have half the share, and NULL may be one item
+    found = pagos.agg(
+        F.expr(f"approx_top_k(codigo_proforma, {most}, {int(60 / share)})").alias("_top"), F.count(F.lit(1)).alias("_n")
     )
-    return counts.where(F.col("_filas") >= F.lit(share) * total).select(
-        "codigo_proforma", F.col("_filas").cast("double").alias("filas_aprox")
+    return (
+        found.select("_n", F.inline("_top").alias("codigo_proforma", "_filas"))
+        .where(F.col("codigo_proforma").isNotNull() & (F.col("_filas") >= F.lit(0.9 * share) * F.col("_n")))
+        .select("codigo_proforma", F.col("_filas").cast("double").alias("filas_aprox"))
     )

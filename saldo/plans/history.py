@@ -161,17 +161,20 @@ def day_over_day_changes(tables: SourceTables, day: _dt.date | str = DEFAULT_DAY
     return per_contract.where(changed).withColumn("cambio", cambio)
 
 
-def store_ledger_snapshots(sales: DataFrame, pagos: DataFrame, days: list[_dt.date], root: str) -> None:
-    """Write the ledger of each day as its own ``snapshot_date`` partition,
-    replacing only the days written."""
-    ledgers_per_day(sales, pagos, days).write.mode("overwrite").option(
+def store_ledger_snapshots(sales: DataFrame, pagos: DataFrame, days: list[_dt.date], root: str) -> DataFrame:
+    """Write the ledger of each day as its own ``snapshot_date`` partition, replacing only
+    the days written, and return the stored table.  Rows are gathered by day first, large
+    days over several tasks, so that a day has few files."""
+    ledgers = ledgers_per_day(sales, pagos, days)
+    ledgers.hint("rebalance", "snapshot_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("snapshot_date").parquet(root)
+    return sinks.read_snapshots(sales.sparkSession, root, ledgers.schema)
 
 
 def history_from_snapshots(snapshots: DataFrame, days: list[_dt.date]) -> DataFrame:
-    """Total debt and payments per stored snapshot day."""
-    return (
+    """Total debt and payments of each day; zeros for a day whose ledger has no rows."""
+    stored = (
         snapshots.where(F.col("snapshot_date").isin(*[F.lit(d) for d in days]))
         .groupBy("snapshot_date")
         .agg(
@@ -181,6 +184,8 @@ def history_from_snapshots(snapshots: DataFrame, days: list[_dt.date]) -> DataFr
             F.count_if(F.col("deuda_pendiente") > 0).alias("ventas_con_deuda"),
         )
     )
+    asked = snapshots.sparkSession.createDataFrame([(d,) for d in sorted(set(days))], "snapshot_date date")
+    return asked.join(stored, "snapshot_date", "left").na.fill(0)
 
 
 def _load(spark: SparkSession, tables_dir: str):
@@ -199,8 +204,7 @@ def ledger_history(spark: SparkSession, tables_dir: str, days: list | None = Non
     days = sorted({as_date(d) for d in (days or month_ends())})
     sales, pagos = _load(spark, tables_dir)
     root = new_work_dir(spark, "ledger-history")
-    store_ledger_snapshots(sales, pagos, days, root)
-    return history_from_snapshots(sinks.read_snapshots(spark, root), days)
+    return history_from_snapshots(store_ledger_snapshots(sales, pagos, days, root), days)
 
 
 # -- incremental merge ------------------------------------------------------------------

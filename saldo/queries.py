@@ -261,7 +261,9 @@ def receivables_kpis(spark: SparkSession, tables_dir: str, salt: str) -> DataFra
 
 
 def approx_unique_clients(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
-    return _sketches.approx_unique_clients(pseudonymised_receivables(spark, tables_dir, salt))
+    from saldo.operators import privacy
+
+    return _sketches.approx_unique_clients(privacy.pseudonymised_rows(_tables(spark, tables_dir).cuotas_planas, salt))
 
 
 def payer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +346,7 @@ def bi_gold_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     from saldo.operators import outlook
 
     t = _tables(spark, tables_dir)
-    return outlook.bi_gold_view(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades)
+    return outlook.bi_gold_view(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades, t.pagos_cliente)
 
 
 def cashflow_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

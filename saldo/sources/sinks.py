@@ -78,6 +78,8 @@ def write_snapshot(df: DataFrame, root: str, day: _dt.date) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, day))
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """All days of a snapshot table as one table with a ``snapshot_date`` column."""
-    return spark.read.option("basePath", root).parquet(root)
+def read_snapshots(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """All days of a snapshot table as one table with a ``snapshot_date`` column.  With a
+    ``schema`` a table that holds no day yet reads as empty."""
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema else reader).parquet(root)

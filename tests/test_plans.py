@@ -68,3 +68,16 @@ def test_payments_of_one_contract_are_dealt_over_many_tasks(spark, small_dir, na
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "pmod(xxhash64(" in plan and "_salt" in plan
+
+
+def test_history_lists_its_days_when_there_are_no_sales(spark, small_dir, tmp_path):
+    from datetime import date
+
+    from saldo.plans import history
+
+    days = [date(2025, 1, 31), date(2025, 2, 28)]
+    sales = queries.sales_base(spark, small_dir).limit(0)
+    pagos = queries._tables(spark, small_dir).pagos_recibidos
+    stored = history.store_ledger_snapshots(sales, pagos, days, str(tmp_path / "ledgers"))
+    rows = history.history_from_snapshots(stored, days).orderBy("snapshot_date").collect()
+    assert [tuple(r) for r in rows] == [(d, 0, 0, 0, 0) for d in days]
