@@ -58,6 +58,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.classify(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    texts = [f"{prose(i % 25)} {PASSAGE} {prose(i % 4)}".lower() for i in range(150)]
+    sets = []
+    for words in map(str.split, texts):
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    classes = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    assert 10 < len(set(classes)) < 140
+    assert by_id(near_duplicates.classify(documents(spark, texts)), "class_id") == {i: (c,) for i, c in enumerate(classes)}
+
+
 def test_benchmark_texts_are_found_with_edits(spark):
     item = prose(30)
     edited = item[:40] + "#x" + item[41:90] + item[92:]
