@@ -1,9 +1,9 @@
 """Default-risk scores: the probability that a contract is in serious arrears.
 
 Label: the contract has an open instalment more than ``serious_days`` past due at the
-as-of date.  Features come from the contract ledger and the payments sheet only
-(share paid, debt, price, number of payments, days since the last payment, age of
-the deed, add-on flags, share of reversals), never from the instalments, so the score
+as-of date.  Features come from the contract ledger, the payments sheet and the
+client payment list only (share paid, debt, price, number of payments, days since the last
+payment, age of the deed, add-on flags, share of reversals, amount the client paid), never from the instalments, so the score
 describes payment behaviour.  A logistic regression (Spark ML, trained by distributed
 gradient aggregation) is fitted on a deterministic 80 % of the contracts, chosen by a
 hash of the contract code; the other 20 % are held out to measure it.  Scores are
@@ -34,10 +34,11 @@ FEATURES = (
     "con_estacionamiento",
     "con_deposito",
     "share_reversiones",
+    "log_pagado_cliente",
 )
 
 
-def contract_features(ledger: DataFrame, pagos: DataFrame, as_of: _dt.date) -> DataFrame:
+def contract_features(ledger: DataFrame, pagos: DataFrame, pagos_cliente: DataFrame, as_of: _dt.date) -> DataFrame:
     """One row of model features per contract code."""
     per_contract = ledger.where(F.col("codigo_proforma").isNotNull()).groupBy("codigo_proforma").agg(
         F.max("avance_pct").alias("avance_pct"),
@@ -56,6 +57,12 @@ def contract_features(ledger: DataFrame, pagos: DataFrame, as_of: _dt.date) -> D
         .agg((F.count_if(F.col("monto_pagado") < 0) / F.count(F.lit(1))).alias("share_reversiones"))
     )
     df = per_contract.join(reversals, per_contract["codigo_proforma"] == reversals["_r_codigo"], "left")
+    by_client = (
+        pagos_cliente.where(F.col("unidad").isNotNull())
+        .groupBy(F.col("unidad").alias("_c_codigo"))
+        .agg(F.sum("monto").cast("double").alias("_cliente"))
+    )
+    df = df.join(by_client, df["codigo_proforma"] == by_client["_c_codigo"], "left")
     age = F.datediff(F.lit(as_of), F.col("_minuta"))
     return df.select(
         "codigo_proforma",
@@ -68,6 +75,7 @@ def contract_features(ledger: DataFrame, pagos: DataFrame, as_of: _dt.date) -> D
         F.col("con_estacionamiento").cast("double"),
         F.col("con_deposito").cast("double"),
         F.coalesce(F.col("share_reversiones"), F.lit(0.0)).cast("double").alias("share_reversiones"),
+        F.log1p(F.greatest(F.coalesce("_cliente", F.lit(0.0)), F.lit(0.0))).alias("log_pagado_cliente"),
     )
 
 
@@ -88,6 +96,7 @@ def default_risk_scores(
     pagos: DataFrame,
     cuotas: DataFrame,
     unidades: DataFrame,
+    pagos_cliente: DataFrame,
     as_of: _dt.date | str | None = None,
     holdout_percent: int = HOLDOUT_PERCENT,
 ) -> DataFrame:
@@ -98,7 +107,7 @@ def default_risk_scores(
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     as_of = as_date(as_of)
-    features = contract_features(ledger, pagos, as_of)
+    features = contract_features(ledger, pagos, pagos_cliente, as_of)
     late = serious_arrears(cuotas, unidades, as_of).withColumn("_late", F.lit(1))
     data = materialize(
         features.join(late, "codigo_proforma", "left")

@@ -360,7 +360,7 @@ def default_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from saldo.operators import risk
 
     t = _tables(spark, tables_dir)
-    return risk.default_risk_scores(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades)
+    return risk.default_risk_scores(load_contract_ledger(t), t.pagos_recibidos, t.cuotas, t.unidades, t.pagos_cliente)
 
 
 def days_to_pay_model(spark: SparkSession, tables_dir: str) -> DataFrame:

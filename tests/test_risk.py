@@ -14,7 +14,7 @@ def test_risk_scores_held_out(spark):
     tables = os.path.join(data_root(), "sf0.01")
     t = SourceTables(spark, tables)
     ledger = queries.load_contract_ledger(t)
-    scores = risk.default_risk_scores(ledger, t.pagos_recibidos, t.cuotas, t.unidades, as_of="2026-06-30")
+    scores = risk.default_risk_scores(ledger, t.pagos_recibidos, t.cuotas, t.unidades, t.pagos_cliente, as_of="2026-06-30")
     n_contracts = ledger.where(F.col("codigo_proforma").isNotNull()).select("codigo_proforma").distinct().count()
     assert scores.count() == n_contracts
     assert scores.where((F.col("riesgo") < 0) | (F.col("riesgo") > 1)).count() == 0
