@@ -5,12 +5,12 @@ quantised on a log scale, and a Bloom filter holds each of them once for every l
 to its own; a count is read back by probing for level 1, 2, ... until one is missing.
 The filter goes to every worker, where
 
-    P(w | v) = discounted pair estimate + (what the pairs of v leave) * P(w)
+    P(w | v) = (count of v w + PRIOR * P(w)) / (count of v + PRIOR)
 
 and words outside the filter share the probability of an unknown word: that of the words
-seen once (Good-Turing).  The filter has a fixed greatest size: if there are more than
-``KEPT_WORDS`` words, those of the lowest levels count as unknown, and a pair is kept if
-it makes up at least one in ``KEPT_PAIRS`` of all tokens.
+seen once (Good-Turing).  All words and pairs are kept, so the filter grows with the
+training texts.  It is split by key into pieces of bounded size, and a worker reads one
+after the other, so its memory doesn't grow.
 
 Tokens are runs of bytes other than white space, with A-Z in lower case, then one end of
 text.  Null texts are empty: one end token.
@@ -19,27 +19,31 @@ text.  Null texts are empty: one end token.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm import arrays
 from saldo.workspace import materialize
 
-KEPT_WORDS = 16_000_000
-KEPT_PAIRS = 400_000
 #: Words that make up at least one in so many tokens have their exact count in every task.
 EXACT_WORDS = 4_000_000
 #: Growth of the count from one level of the quantisation to the next.
 LEVEL_BASE = 1.5
-DISCOUNT = 0.9
+#: Weight of a word's own probability beside the counts of what followed the word before.
+PRIOR = 100.0
 PROBES = 7
 BITS_PER_ENTRY = 11
-#: The filter is built in so many parts, each from the keys that end in its number.
+#: The filter is built in so many parts at least, each from the keys that end in its number.
 PARTS = 64
+#: Entries that a part has at most, but for chance.
+PART_ENTRIES = 4_000_000
+#: Neighbouring parts go to the workers in pieces of about so many bytes.
+PIECE_BYTES = 32 << 20
 #: Hash that stands for the end of a text.
 END = np.uint64(1)
 #: Distinct counts that a task gathers before it passes them on.
@@ -95,81 +99,103 @@ def _count_words(batches):
 
 
 def _places(keys: np.ndarray, level: int, part_bits: int):
-    """The bits of (key, level), one array for each probe."""
+    """The bits of (key, level) in the key's part, one array for each probe."""
     one = arrays.mix(keys + np.uint64(level * 0x9E3779B1))
     other = (one >> np.uint64(32)) | np.uint64(1)
-    first = (keys & np.uint64(PARTS - 1)) * np.uint64(part_bits)
     for i in range(PROBES):
-        yield first + (one + np.uint64(i) * other) % np.uint64(part_bits)
+        yield (one + np.uint64(i) * other) % np.uint64(part_bits)
+
+
+def _read(piece: Broadcast) -> np.ndarray:
+    """The piece's value; unlike ``piece.value``, the worker doesn't keep it.  (Sessions
+    that encrypt their files have no path here, and their workers hold all pieces.)"""
+    path = getattr(piece, "_path", None)
+    return piece.load_from_path(path) if path else piece.value
 
 
 class CountFilter:
     """A Bloom filter of (key, level) for each level up to that of the key's count.
 
-    ``counts`` has a row for each key (``key``, ``n``).  Its lowest levels are left out as
-    far as needed to hold ``most`` keys at most."""
+    ``counts`` has a row for each key (``key``, ``n``)."""
 
-    def __init__(self, counts: DataFrame, most: int):
+    def __init__(self, counts: DataFrame):
         level = (1 + F.floor(F.log(F.col("n").cast("double")) / float(np.log(LEVEL_BASE)) + 1e-9)).cast("int")
         counts = counts.select("key", "n", level.alias("level"))
-        rows = sorted(counts.groupBy("level").agg(F.count("n"), F.sum("n")).collect())  # a row for each level
-        size = np.array([r[1] for r in rows], np.int64)
-        kept = np.cumsum(size[::-1])[::-1] <= most
-        self.skipped = rows[int(np.argmax(kept))][0] - 1 if kept.any() else (rows[-1][0] if rows else 0)
-        self.missing = sum(r[2] for r, k in zip(rows, kept, strict=True) if not k)
-        self.means = np.zeros(max((r[0] for r in rows), default=0) - self.skipped + 1)
-        for (at, number, total), k in zip(rows, kept, strict=True):
-            if k:
-                self.means[at - self.skipped] = total / number
-        entries = int(sum(r[1] * (r[0] - self.skipped) for r, k in zip(rows, kept, strict=True) if k))
-        self.part_bits = part_bits = 8 * max(16, -(-entries * BITS_PER_ENTRY // (8 * PARTS)) * 11 // 10)
+        rows = counts.groupBy("level").agg(F.count("n"), F.sum("n")).collect()  # a row for each level
+        self.means = np.zeros(max((r[0] for r in rows), default=0) + 1)
+        for at, number, total in rows:
+            self.means[at] = total / number
+        entries = sum(r[0] * r[1] for r in rows)
+        parts = PARTS
+        while entries > parts * PART_ENTRIES:
+            parts *= 2
+        self.part_bits = part_bits = 8 * max(16, -(-entries * BITS_PER_ENTRY // (8 * parts)) * 11 // 10)
 
         def build(table: pa.Table) -> pa.Table:
             keys, levels = table.column("key").to_numpy().view(np.uint64), table.column("level").to_numpy()
-            part, bits = int(keys[0]) & (PARTS - 1), np.zeros(part_bits, bool)
+            part, bits = int(keys[0]) & (parts - 1), np.zeros(part_bits, bool)
             for level in range(1, levels.max() + 1):
                 for at in _places(keys[levels >= level], level, part_bits):
-                    bits[(at - np.uint64(part * part_bits)).astype(np.int64)] = True
+                    bits[at.astype(np.int64)] = True
             return pa.table({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-        parts = (
-            counts.where(F.col("level") > self.skipped)
-            .select("key", (F.col("level") - self.skipped).alias("level"), F.col("key").bitwiseAND(PARTS - 1).alias("part"))
+        built = materialize(
+            counts.select("key", "level", F.col("key").bitwiseAND(parts - 1).alias("part"))
             .groupBy("part")
-            .applyInArrow(build, "part int, bits binary")
+            .applyInArrow(build, "part int, bits binary"),
+            "filter-parts",
         )
-        self.bits = np.zeros(PARTS * part_bits // 8, np.uint8)
-        for part, bits in parts.toLocalIterator():
-            self.bits[part * part_bits // 8 :][: part_bits // 8] = np.frombuffer(bits, np.uint8)
+        #: Each part's place in the order in which the parts were sent; -1 for parts without keys.
+        self.slots = np.full(parts, -1)
+        self.in_piece = max(1, PIECE_BYTES * 8 // part_bits)
+        self.pieces: list[Broadcast] = []
+        held: list[np.ndarray] = []
+        send = counts.sparkSession.sparkContext.broadcast
+        for slot, (part, bits) in enumerate(built.toLocalIterator()):
+            self.slots[part] = slot
+            held.append(np.frombuffer(bits, np.uint8))
+            if len(held) == self.in_piece:
+                self.pieces.append(send(np.concatenate(held)))
+                held = []
+        if held:
+            self.pieces.append(send(np.concatenate(held)))
 
     def estimates(self, keys: np.ndarray) -> np.ndarray:
         """Counts read back by probing one level after the other: the mean count of the
         last level found, or 0."""
         levels = np.zeros(len(keys), np.int64)
-        alive = np.arange(len(keys))
-        for level in range(1, len(self.means)):
-            found = np.ones(len(alive), bool)
-            for at in _places(keys[alive], level, self.part_bits):
-                found &= (self.bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
-            alive = alive[found]
-            if not len(alive):
-                break
-            levels[alive] = level
+        slots = self.slots[(keys & np.uint64(len(self.slots) - 1)).astype(np.int64)]
+        pieces = np.where(slots < 0, -1, slots // self.in_piece)
+        order = np.argsort(pieces, kind="stable")
+        ends = np.searchsorted(pieces[order], np.arange(-1, len(self.pieces)), "right")
+        for piece, start, end in zip(self.pieces, ends[:-1], ends[1:], strict=True):
+            if start == end:
+                continue
+            bits, alive = _read(piece), order[start:end]
+            for level in range(1, len(self.means)):
+                first = (slots[alive] % self.in_piece * self.part_bits).astype(np.uint64)
+                found = np.ones(len(alive), bool)
+                for at in _places(keys[alive], level, self.part_bits):
+                    at = first + at
+                    found &= (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                alive = alive[found]
+                if not len(alive):
+                    break
+                levels[alive] = level
         return self.means[levels]
 
 
 @dataclass
 class Model:
-    """What the workers need; all parts have a fixed greatest size."""
+    """What the workers need."""
 
     n: int  #: training tokens
     v: int  #: distinct ones
-    keys: np.ndarray  #: hashes of the words with exact counts, sorted
-    counts: np.ndarray  #: those counts
-    words: CountFilter | None = None
-    pairs: CountFilter | None = None
-    left: np.ndarray | None = None  #: by exact word: the share of its followers that pairs leave to single words
-    unknown: float = 1.0  #: probability of a word that the filter doesn't hold
+    keys: np.ndarray | None  #: hashes of the words with exact counts, sorted; EXACT_WORDS at most
+    counts: np.ndarray | None  #: those counts
+    words: CountFilter
+    pairs: CountFilter
+    unknown: float  #: probability of a word that the filter doesn't hold
 
     def index(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the hashes among the exact words, -1 for others."""
@@ -179,69 +205,50 @@ class Model:
         return np.where(self.keys[at] == hashes, at, -1)
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+def _pairs(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the tokens that another one of their text follows, and the pairs' keys."""
+    at = np.flatnonzero(rows[:-1] == rows[1:])
+    return at, arrays.combine(hashes[at], hashes[at + 1])
 
 
-def _count_pairs(batches, keys: np.ndarray, frequent: np.ndarray):
-    """Counts neighbouring ``frequent`` words, by their places among ``keys``."""
-    model = Model(0, 0, keys, frequent)
-
+def _count_pairs(batches):
     def parts():
         for _, data, offsets in arrays.text_slices(batches, "text"):
-            _, hashes, rows = tokenize(data, offsets)
-            at = model.index(hashes)
-            both = (at[:-1] >= 0) & (at[1:] >= 0) & (rows[:-1] == rows[1:])
-            both[both] = frequent[at[:-1][both]] & frequent[at[1:][both]]
-            yield np.unique(_pair_keys(at[:-1][both], at[1:][both]), return_counts=True)
+            yield np.unique(_pairs(*tokenize(data, offsets)[1:])[1], return_counts=True)
 
     return _counted(parts())
 
 
+def _summed(texts: DataFrame, count, purpose: str) -> DataFrame:
+    return materialize(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), purpose)
+
+
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """The model of the column ``text`` of ``texts``, and the table of all distinct
     training tokens (``key``) with their counts (``n``).  Without texts, nothing is known."""
     texts = texts.select(F.col("text").cast("string").alias("text"))
-    counts = materialize(
-        texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts"
-    )
+    counts = _summed(texts, _count_words, "word-counts")
     n, v, once = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("n"), F.count_if(F.col("n") == 1)).first())
     exact = counts.where(F.col("n") >= n / EXACT_WORDS).toArrow()  # EXACT_WORDS rows at most, as each holds that share
     keys = exact.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys, known = keys[order], exact.column("n").to_numpy()[order]
-
-    frequent = known >= n / KEPT_PAIRS
-    shared = texts.sparkSession.sparkContext.broadcast((keys, frequent))
-    pairs = materialize(
-        texts.mapInArrow(lambda batches: _count_pairs(batches, *shared.value), "key long, n long")
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= n / KEPT_PAIRS),
-        "pair-counts",
-    )
-    followed = np.zeros(len(keys))
-    held = pairs.groupBy(F.shiftright("key", 32).cast("long").alias("first")).agg(F.sum("n").alias("n")).toArrow()
-    followed[held.column("first").to_numpy()] = held.column("n").to_numpy()
-    words = CountFilter(counts, KEPT_WORDS)
-    unknown = (words.missing + (once if words.skipped == 0 else 0) + 0.5) / (n + 1)
-    left = (1 - DISCOUNT * followed / np.maximum(known, 1)).astype(np.float32)
-    return Model(n, v, keys, known, words, CountFilter(pairs, KEPT_PAIRS), left, min(1.0, unknown)), counts
+    pairs = _summed(texts, _count_pairs, "pair-counts")
+    unknown = min(1.0, (once + 0.5) / (n + 1))
+    return Model(n, v, keys[order], exact.column("n").to_numpy()[order], CountFilter(counts), CountFilter(pairs), unknown), counts
 
 
 def log_probabilities(model: Model, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """log10 P(token | the one before) for each token of some texts."""
     unique, inverse = np.unique(hashes, return_inverse=True)
-    estimate = model.words.estimates(unique) / max(1, model.n)
-    single = np.where(estimate > 0, estimate * (1 - model.unknown), model.unknown)[inverse]
-    at = model.index(hashes)
-    known = np.flatnonzero((at[:-1] >= 0) & (rows[:-1] == rows[1:]))
-    before, after = at[known], at[known + 1]
-    pair = np.zeros(len(known))
-    both = after >= 0
-    keys, inverse = np.unique(_pair_keys(before[both], after[both]), return_inverse=True)
-    pair[both] = DISCOUNT * np.minimum(1, model.pairs.estimates(keys)[inverse] / model.counts[before[both]])
-    single[known + 1] = pair + model.left[before] * single[known + 1]
+    count = model.words.estimates(unique)
+    single = np.where(count > 0, count / max(1, model.n) * (1 - model.unknown), model.unknown)[inverse]
+    at = model.index(unique)
+    count[at >= 0] = model.counts[at[at >= 0]]
+    first, keys = _pairs(hashes, rows)
+    before = count[inverse[first]]
+    keys, inverse = np.unique(keys, return_inverse=True)
+    both = np.minimum(before, model.pairs.estimates(keys)[inverse])
+    single[first + 1] = (both + PRIOR * single[first + 1]) / (before + PRIOR)
     return np.log10(single)
 
 
@@ -282,10 +289,11 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, id_column: str
     Exact counts of frequent words are at hand in every task; only the other words are
     joined with the table of counts, and none of those has more than n / EXACT_WORDS rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.keys, model.counts))
+    rest = replace(model, keys=None, counts=None)
     parts = materialize(
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-        .mapInArrow(lambda batches: _score(batches, shared.value), _PART),
+        .mapInArrow(lambda batches: _score(batches, replace(rest, keys=shared.value[0], counts=shared.value[1])), _PART),
         "score-parts",
     )
     whole = parts.where(F.col("key").isNull()).drop("key")

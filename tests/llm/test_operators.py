@@ -113,6 +113,15 @@ def test_language_model_base_is_exact_and_filter_beats_it(spark):
     assert lm_filter.score_texts(documents(spark, held_out), nothing, none).count() == 3
 
 
+def test_language_model_keeps_rare_pairs_of_large_texts(spark, monkeypatch):
+    monkeypatch.setattr(lm_filter, "PIECE_BYTES", 4096)
+    rare = [f"rare{i}" for i in range(40)]
+    model, counts = lm_filter.fit(documents(spark, [" ".join(rare), *[prose(1000)] * 900]))
+    scores = by_id(lm_filter.score_texts(documents(spark, [" ".join(rare), " ".join(rare[::-1])]), model, counts), "score")
+    assert scores[0][0] > scores[1][0] + 39
+    assert len(model.pairs.pieces) > 1
+
+
 def test_byte_bpe_gives_the_ids_of_a_word_by_word_encoder(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
