@@ -3,9 +3,14 @@
 In every window of neighbouring lines that together hold ``MIN_WORDS`` words, the longest
 line (ties: the smallest hash) is a fingerprint.  The choice depends on the lines alone,
 so wherever a run of that many words is repeated, the same line of it is chosen.  Each
-fingerprint is joined with its first position anywhere, the match is extended line by line
-both ways, and a run of at least ``MIN_WORDS`` words is removed where it comes later.  The
-order is by document id, then by line; each removed line stays at an earlier place.
+fingerprint is joined with the first place anywhere that has it amid the same window, the
+match is extended line by line both ways, and a run of at least ``MIN_WORDS`` words is
+removed where it comes later.  The order is by document id, then by line; each removed line
+stays at an earlier place.
+
+The windows are the shortest ones that start, and that end, at each line.  Any line of a
+repeated run is in one of them that the run holds whole, so it is found even if parts of the
+run stand first in different documents.
 
 Lines count as equal if they are so without spaces at their ends.  Null texts stay null,
 empty texts empty.  Only built-in column functions are used.
@@ -13,7 +18,7 @@ empty texts empty.  Only built-in column functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saldo.workspace import materialize
@@ -39,6 +44,14 @@ def _up_to(array: Column, line: Column) -> Column:
     return F.reverse(F.slice(array, F.lit(1), line))
 
 
+def _fingerprint(window: WindowSpec) -> Column:
+    """The line chosen in a window, a hash of it and all the window's lines, and their words."""
+    best = F.min(F.struct(-F.col("words"), F.col("hash"), F.col("line"))).over(window)
+    steps = F.collect_list("step").over(window)
+    key = F.xxhash64(best["hash"], steps[0]["hash"], F.slice(steps, F.lit(2), F.size(steps)))
+    return F.struct(best["line"].alias("line"), key.alias("key"), F.sum("words").over(window).alias("held"))
+
+
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc`` and ``runs``, its repeated runs as an array of (first, last) lines counted
     from 1, for each document that has any.  Rows that share an id or have none take no part."""
@@ -57,21 +70,22 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "doc", (F.col("line") + 1).alias("line"), F.col("at.hashes").alias("hash"), F.col("at.words").alias("words")
     )
     in_order = Window.partitionBy("doc").orderBy("line")
-    total = F.sum("words").over(in_order).cast("long")
-    window = Window.partitionBy("doc").orderBy("total").rangeBetween(-(MIN_WORDS - 1), Window.currentRow)
-    best = F.min(F.struct(-F.col("words"), F.col("hash"), F.col("line"))).over(window)
-    chosen = (
-        each.withColumn("total", total)
-        .select("doc", "total", best.alias("best"))
-        .where(F.col("total") >= MIN_WORDS)
-        .select("doc", "best.hash", "best.line")
-        .distinct()
+    each = (
+        each.where("words > 0")
+        .withColumn("total", F.sum("words").over(in_order).cast("long"))
+        .withColumn("before", F.col("total") - F.col("words"))
+        .withColumn("step", F.struct((F.col("line") - F.lag("line", 1, 0).over(in_order)).alias("lines"), "hash"))
     )
-    chosen = materialize(chosen, "fingerprints")
-    first = chosen.groupBy("hash").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = chosen.join(first, "hash").where(F.struct("doc", "line") > F.col("first"))
+    ending = Window.partitionBy("doc").orderBy("total").rangeBetween(-(MIN_WORDS - 1), Window.currentRow)
+    starting = Window.partitionBy("doc").orderBy("before").rangeBetween(Window.currentRow, MIN_WORDS - 1)
+    windows = F.array(*(_fingerprint(window) for window in (ending, starting)))
+    chosen = each.select("doc", windows.alias("windows")).select("doc", F.explode("windows").alias("at")).where(F.col("at.held") >= MIN_WORDS)
+    chosen = materialize(chosen.select("doc", "at.line", "at.key").distinct(), "fingerprints")
+    first = chosen.groupBy("key").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = chosen.join(first, "key").where(F.struct("doc", "line") > F.col("first"))
     matches = (
         later.select("doc", "line", F.col("first.doc").alias("source"), F.col("first.line").alias("source_line"))
+        .distinct()
         .join(lines, "doc")
         .join(lines.select(F.col("doc").alias("source"), F.col("hashes").alias("there")), "source")
         .withColumn("after", _equal_lines(_from(F.col("hashes"), F.col("line")), _from(F.col("there"), F.col("source_line"))))

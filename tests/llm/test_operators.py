@@ -48,6 +48,23 @@ def test_line_runs_go_but_their_first_place(spark):
     assert line_runs.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_runs_match_all_windows(spark):
+    lines = [prose(n) for n in (3, 9, 14, 20, 26, 33, 55, 70)]
+    choose = random.Random(8)
+    texts = [lines[7], f"{lines[0]}\n{lines[7]}\n{lines[1]}", f"{lines[0]}\n{lines[7]}\n{lines[1]}\n{lines[2]}"]
+    texts += ["\n".join(choose.choices(lines, k=choose.randint(1, 7))) for _ in range(60)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        spans = [(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1) if len(" ".join(own[a:b]).split()) >= 50]
+        for a, b in sorted(spans):
+            gone |= set(range(a, b)) if tuple(own[a:b]) in seen else set()
+            seen.add(tuple(own[a:b]))
+        expected[doc] = ("\n".join(x for i, x in enumerate(own) if i not in gone),)
+    assert expected[2] == (lines[2],)
+    assert by_id(line_runs.mark_repeated_lines(documents(spark, texts)), "text") == expected
+
+
 def test_near_duplicates_match_all_pairs(spark):
     docs = documents(spark)
     classes = by_id(near_duplicates.classify(docs), "class_id")
