@@ -4,7 +4,8 @@ The lexicon is learned: words, and beginnings of words, that labelled toxic text
 more often than others.  It forms a trie.  Levenshtein automata of all the words in a
 slice of texts walk down the trie together, and a word leaves as soon as it can't come
 within its term's allowance of edits, so misspelled terms are found without comparing each
-word with each term.
+word with each term.  Edits are counted in characters.  A word that clean labelled texts
+hold is itself, not a misspelled term.
 
 Each find is scored by its context window: a term inside quotation marks or after a word of
 reporting counts as quoted, not as abuse.  A text's score is a logistic function of its
@@ -18,7 +19,7 @@ their score is that of a text without finds.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,14 @@ MIN_SHARE = 1 / 300
 #: One lexicon in so many has a term by chance.
 MISTAKEN = 20
 #: Terms of at least so many characters may have one edit; shorter ones none.
-EDITED_FROM = 6
+EDITED_FROM = 4
+#: Beginnings of fewer characters have their edit only as whole words: with any ending,
+#: they would be found in a large part of all words.
+LOOSE_END_FROM = 6
 #: Characters before a find, and after it, in which quotation is looked for.
 WINDOW = 48
 _STEM = range(4, 9)
-_PRIOR = np.array([-3.0, 6.0, 4.5, 1.0, 0.5])  # no find; exact, misspelled; the same quoted
+_PRIOR = np.array([-3.0, 6.0, 6.0, 1.0, 0.5])  # no find; exact, misspelled; the same quoted
 _QUOTES = b"\"'\xc2\xab\xbb\xe2\x80\x9c\x9d\x9e"
 _REPORTING = (b"said", b"says", b"wrote", b"quote", b"called me", b"the word", b"dijo", b"sagte", b"schrieb", b"a dit")
 
@@ -50,29 +54,44 @@ _IS_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range
 
 @dataclass
 class Model:
-    """``terms``: text to whether it stands for all words that begin so."""
+    """``terms``: text to whether it stands for all words that begin so.  ``clean_words``:
+    sorted hashes of words that are one edit from a term and stand in clean texts."""
 
     terms: dict[str, bool]
     weights: np.ndarray
+    clean_words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 bytes, and how many start before each byte
+    (one more entry than bytes)."""
+    more = np.append(data & 0xC0 == 0x80, [False] * 3)
+    starts = np.flatnonzero(~more[: len(data)])
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
+    numbers, inside = padded[starts], np.ones(len(starts), bool)
+    for i in range(1, 4):
+        inside &= more[starts + i]
+        numbers |= np.where(inside, padded[starts + i] << np.uint32(8 * i), np.uint32(0))
+    return numbers, np.append(0, np.cumsum(~more[: len(data)]))
 
 
 def _trie(terms: dict[str, bool]) -> dict:
-    """Nested dicts by byte; the key -1 has (edits allowed, whether any ending may follow)."""
+    """Nested dicts by character; the key -1 has (edits allowed, whether any ending may follow)."""
     root: dict = {}
     for term, stem in terms.items():
         node = root
-        for byte in term.encode():
-            node = node.setdefault(byte, {})
+        for character in _characters(np.frombuffer(term.encode(), np.uint8))[0].tolist():
+            node = node.setdefault(character, {})
         node[-1] = (int(len(term) >= EDITED_FROM), stem)
     return root
 
 
 def match_words(letters: np.ndarray, sizes: np.ndarray, trie: dict) -> np.ndarray:
-    """For each word (a row of its first bytes, and its length) the fewest edits to a term
-    that matches it, or 2.
+    """For each word (a row of its first characters, and its length) the fewest edits to a
+    term that matches it, or 2.
 
-    A word's automaton state after d bytes of a term is the edits to reach the word's first
-    d - 1, d and d + 1 bytes."""
+    A word's automaton state after d characters of a term is the edits to reach the word's
+    first d - 1, d and d + 1 characters."""
     best = np.full(len(sizes), 2, np.int8)
     width = letters.shape[1]
 
@@ -81,17 +100,20 @@ def match_words(letters: np.ndarray, sizes: np.ndarray, trie: dict) -> np.ndarra
             allowed, stem = node[-1]
             offset = sizes[words] - depth
             at_end = np.where(np.abs(offset) <= 1, np.take_along_axis(state, np.clip(offset + 1, 0, 2)[:, None], 1)[:, 0], 2)
-            edits = np.minimum(at_end, np.where(offset >= 0, state[:, 1], 2)) if stem else at_end
+            begins = np.where(offset >= 0, state[:, 1], 2)
+            if depth < LOOSE_END_FROM:
+                begins[begins > 0] = 2
+            edits = np.minimum(at_end, begins) if stem else at_end
             found = edits <= allowed
             best[words[found]] = np.minimum(best[words[found]], edits[found])
-        for byte, child in node.items():
-            if byte == -1:
+        for character, child in node.items():
+            if character == -1:
                 continue
             new = np.full_like(state, 3)
-            for i in range(3):  # the word's first depth + i bytes, with one more byte of the term
+            for i in range(3):  # the word's first depth + i characters, with one more of the term
                 at = depth + i - 1
                 if 0 <= at < width:
-                    new[:, i] = np.where(at < sizes[words], state[:, i] + (letters[words, at] != byte), 3)
+                    new[:, i] = np.where(at < sizes[words], state[:, i] + (letters[words, at] != character), 3)
                 if i < 2:
                     new[:, i] = np.minimum(new[:, i], state[:, i + 1] + 1)
                 if i > 0:
@@ -106,13 +128,20 @@ def match_words(letters: np.ndarray, sizes: np.ndarray, trie: dict) -> np.ndarra
     return best
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, trie: dict) -> np.ndarray:
-    """For each text how many exact and misspelled finds it has, then the quoted ones."""
+def _find(data: np.ndarray, offsets: np.ndarray, trie: dict) -> tuple[np.ndarray, ...]:
+    """Starts and ends of the texts' words, their hashes, and their edits as of :func:`match_words`."""
     starts, ends = arrays.find_tokens(data, offsets, _IS_WORD)
-    _, first, inverse = np.unique(arrays.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    sizes = ends[first] - starts[first]
-    padded = np.concatenate([data, np.zeros(32, np.uint8)])
-    edits = match_words(padded[starts[first][:, None] + np.arange(32)], sizes, trie)[inverse]
+    hashes, first, inverse = np.unique(arrays.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    characters, before = _characters(data)
+    at = before[starts[first]]
+    letters = np.append(characters, np.zeros(32, np.uint32))[at[:, None] + np.arange(32)]
+    return starts, ends, hashes[inverse], match_words(letters, before[ends[first]] - at, trie)[inverse]
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, trie: dict, clean_words: np.ndarray) -> np.ndarray:
+    """For each text how many exact and misspelled finds it has, then the quoted ones."""
+    starts, ends, hashes, edits = _find(data, offsets, trie)
+    edits[(edits == 1) & np.isin(hashes, clean_words)] = 2
     found = np.flatnonzero(edits < 2)
     rows = np.searchsorted(offsets, starts[found], "right") - 1
     kind = edits[found].astype(int)
@@ -130,14 +159,18 @@ def _scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression whose weights are drawn to the priors (Newton's method)."""
+    """Logistic regression whose weights are drawn to the priors (Newton's method).  That of
+    misspelled finds is drawn to that of exact ones, as few labelled texts have any."""
     x = np.column_stack([np.ones(len(labels)), np.log2(1 + features)])
-    weights, pull = _PRIOR.copy(), np.full(5, 1.0)
+    x[:, 1] += x[:, 2]
+    prior = _PRIOR - np.array([0, 0, _PRIOR[1], 0, 0])
+    weights, pull = prior.copy(), np.full(5, 1.0)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (labels - p) - pull * (weights - _PRIOR)
+        slope = x.T @ (labels - p) - pull * (weights - prior)
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), slope)
         weights = weights + np.clip(step, -2, 2)
+    weights[2] += weights[1]
     return weights
 
 
@@ -197,27 +230,36 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     terms = _learn_terms(texts)
     trie = _trie(terms)
 
+    def near_terms(batches):
+        for _, data, offsets in arrays.text_slices(batches, "text"):
+            _, _, hashes, edits = _find(data, offsets, trie)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes[edits == 1]).view(np.int64))], names=["word"])
+
+    lower = texts.select(F.lower("text").alias("text"), "toxic")
+    near = lower.where("toxic = 0").select("text").mapInArrow(near_terms, "word long").distinct().toArrow()  # of a bounded sample
+    clean_words = np.sort(near.column("word").to_numpy().view(np.uint64))
+
     def describe(batches):
         for batch, data, offsets in arrays.text_slices(batches, "text"):
-            features = _features(data, offsets, trie)
+            features = _features(data, offsets, trie, clean_words)
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), *(pa.array(features[:, i].astype(np.int32)) for i in range(4))], names=list("tabcd"))
 
-    rows = texts.select(F.lower("text").alias("text"), "toxic").mapInArrow(describe, "t int, a int, b int, c int, d int")
+    rows = lower.mapInArrow(describe, "t int, a int, b int, c int, d int")
     rows = rows.groupBy(*"tabcd").count().toPandas()  # few distinct rows, of a bounded sample
     each = np.repeat(rows[list("tabcd")].to_numpy(np.float64).reshape(-1, 5), rows["count"], axis=0)
-    return Model(terms, _fit(each[:, 1:], each[:, 0]) if len(each) else _PRIOR)
+    return Model(terms, _fit(each[:, 1:], each[:, 0]) if len(each) else _PRIOR, clean_words)
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column``, ``score`` from 0 to 1, and how many finds of each kind led to it
     (``exact``, ``misspelled``, ``quoted``), a row for each row of ``docs``."""
-    trie, weights = _trie(model.terms), model.weights
+    trie, weights, clean_words = _trie(model.terms), model.weights, model.clean_words
     docs = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
 
     def run(batches):
         for batch, data, offsets in arrays.text_slices(batches, "text"):
-            features = _features(data, offsets, trie)
+            features = _features(data, offsets, trie, clean_words)
             numbers = [features[:, 0], features[:, 1], features[:, 2:].sum(1)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_scores(features, weights)), *(pa.array(x.astype(np.int64)) for x in numbers)], names=["id", "score", "exact", "misspelled", "quoted"])
 

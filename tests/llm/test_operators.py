@@ -114,6 +114,18 @@ def test_toxic_words_are_learned_and_found_misspelled(spark):
     assert toxicity.fit(docs, labels.limit(0)).terms == {}
 
 
+def test_short_and_accented_toxic_words_are_found_misspelled(spark):
+    """The abusive words and their misspelled forms are made up for the test."""
+    bad = ["zorkt", "wuzk", "crétiqoz"]
+    texts = [f"{prose(20)} {bad[i // 4 % 3] if i % 4 == 0 else 'wuzz sorkt'} {prose(20)}" for i in range(360)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(360)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(spark, texts), labels)
+    tried = ["z0rkt", "wu2k", "cretiqoz", "zorrkt", "wuzz", "sorkt", "wuzbekian"]
+    scores = by_id(toxicity.score(documents(spark, [f"{_WORDS[0]} {x}" for x in tried]), model), "score", "misspelled")
+    assert [scores[i][1] for i in range(len(tried))] == [1, 1, 1, 1, 0, 0, 0]
+    assert all((scores[i][0] >= 0.5) == (i < 4) for i in range(len(tried)))
+
+
 def test_language_model_base_is_exact_and_filter_beats_it(spark):
     texts = [prose(80) for _ in range(60)] + [None, ""]
     model, counts = lm_filter.fit(documents(spark, texts))
