@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.llm import (
@@ -16,9 +16,13 @@ from saldo.llm import (
     near_duplicates,
     nearest,
     personal_data,
+    phrases,
     repeated_bytes,
+    spelling,
     toxicity,
+    word_bpe,
 )
+from saldo.workspace import materialize
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -118,3 +122,36 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return tagged.select("doc_id", *map(number, personal_data.KINDS), F.sha2(line(F.col("base")), 256).alias("base_sha256"), line(by_kind).alias("spans"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of seven letters and more that occurs twice, with its more frequent form.
+
+    One occurrence in 31, chosen by a hash of the document and the word, loses a letter, so that
+    words are misspelled as in scanned texts."""
+    docs = table(spark, tables_dir, "documents")
+    runs = F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z\\u00C0-\\u00FF]{7,}"), F.lit(0))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    run = docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", F.translate("run", upper, upper.lower()).alias("run"))
+    damage = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")))
+    at = (F.col("damage") % F.length("run")).cast("int")
+    lost = F.concat(F.substring(F.col("run"), F.lit(1), at), F.substring(F.col("run"), at + 2, F.length("run")))
+    words = run.withColumn("damage", damage).select(F.when(F.col("damage") % 31 == 0, lost).otherwise(F.col("run")).alias("word"))
+    counts = words.where(F.length("word") >= 7).groupBy("word").agg(F.count("word").alias("n")).where("n >= 2")
+    return spelling.group_variants(materialize(counts, "spelling-words"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    scored = phrases.collocations(phrases.frequent_phrases(table(spark, tables_dir, "documents")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    return scored.withColumn("rank", place).where("rank <= 2000").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
+
+
+def word_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of word-BPE tokens, and digests of their ids and of the text
+    decoded from them."""
+    words = word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = table(spark, tables_dir, "documents")
+    encoded = word_bpe.encode(docs, word_bpe.fit(docs, words), decoded=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
