@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from saldo.llm import arrays
 
 #: Merges are replayed once for so many bytes of text, or fewer at a partition's end.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 6 << 20
 _NONE = 1 << 30
 _SIGN, _LETTER, _DIGIT, _BLANK = range(4)
 _SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -69,12 +69,6 @@ def read_vocabulary(path: str) -> Vocabulary:
     )
 
 
-def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The given spans of ``data`` end to end."""
-    before = np.cumsum(sizes) - sizes
-    return data[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
-
-
 def split_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where each word starts; words fill the texts without gaps."""
     if not _kinds:
@@ -166,7 +160,17 @@ def merge_words(data: np.ndarray, starts: np.ndarray, words: Vocabulary) -> tupl
     return token[alive].astype(np.int32), np.add.reduceat(alive[:n], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _bytes_of(ids: np.ndarray, per_row: np.ndarray, words: Vocabulary) -> pa.Array:
+    """What each row's tokens stand for, from all rows' tokens and their number in each row."""
+    known = (ids >= 0) & (ids < len(words.starts))
+    ids = np.where(known, ids, 0)
+    sizes = np.where(known, words.ends[ids] - words.starts[ids], 0)
+    ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(per_row))].astype(np.int64)
+    data = arrays.gather(words.data, words.starts[ids], sizes)
+    return pa.Array.from_buffers(pa.large_binary(), len(per_row), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary, decoded: bool) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def replay():
@@ -174,23 +178,25 @@ def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa
         data, sizes = np.concatenate([h[3] for h in held]), np.concatenate([h[4] for h in held])
         starts = (np.cumsum(sizes) - sizes)[first]
         sizes = sizes[first]
-        tokens, counts = merge_words(gather(data, starts, sizes), np.cumsum(sizes) - sizes, words)
+        tokens, counts = merge_words(arrays.gather(data, starts, sizes), np.cumsum(sizes) - sizes, words)
         begins, done = np.cumsum(counts) - counts, 0
         for ids, per_text, own, _, _, places in held:
             word = inverse[done : done + len(own)][places]
             done += len(own)
             totals = np.concatenate([[0], np.cumsum(counts[word])])
             lists = totals[np.concatenate([[0], np.cumsum(per_text)])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.ListArray.from_arrays(pa.array(lists), pa.array(gather(tokens, begins[word], counts[word])))], names=["id", "tokens"]
-            )
+            own_tokens = arrays.gather(tokens, begins[word], counts[word])
+            out = [ids, pa.ListArray.from_arrays(pa.array(lists), pa.array(own_tokens))]
+            if decoded:
+                out.append(_bytes_of(own_tokens, np.diff(lists), words))
+            yield pa.RecordBatch.from_arrays(out, names=["id", "tokens", "decoded"][: len(out)])
 
     for batch, data, offsets in arrays.text_slices(batches, "text"):
         starts = split_words(data, offsets)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         own, first, places = np.unique(arrays.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         sizes = (ends - starts)[first]
-        held.append((batch.column("id"), np.diff(np.searchsorted(starts, offsets)), own, gather(data, starts[first], sizes), sizes, places.astype(np.int32)))
+        held.append((batch.column("id"), np.diff(np.searchsorted(starts, offsets)), own, arrays.gather(data, starts[first], sizes), sizes, places.astype(np.int32)))
         size += len(data)
         if size >= REPLAY_BYTES:
             yield from replay()
@@ -199,12 +205,13 @@ def _encode(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa
         yield from replay()
 
 
-def encode(docs: DataFrame, words: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column`` and ``tokens``, the token ids of the text, a row for each row of ``docs``."""
+def encode(docs: DataFrame, words: Vocabulary, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """``id_column`` and ``tokens``, the token ids of the text, a row for each row of ``docs``;
+    with ``decoded`` also the bytes that the ids give back, made in the same pass."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(lambda batches: _encode(batches, shared.value), f"id {kind}, tokens array<int>").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(lambda batches: _encode(batches, shared.value, decoded), f"id {kind}, tokens array<int>" + ", decoded binary" * decoded).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, words: Vocabulary, tokens_column: str = "tokens", to: str = "decoded") -> DataFrame:
@@ -218,14 +225,8 @@ def decode(encoded: DataFrame, words: Vocabulary, tokens_column: str = "tokens",
         for batch in batches:
             lists = batch.column(tokens_column)
             ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-            known = (ids >= 0) & (ids < len(words.starts))
-            ids = np.where(known, ids, 0)
-            sizes = np.where(known, words.ends[ids] - words.starts[ids], 0)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            per_row = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-            data = gather(words.data, words.starts[ids], sizes)
-            out = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends[per_row].astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, out.cast(pa.binary())], names=[*batch.schema.names, to])
+            out = _bytes_of(ids, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), words)
+            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*batch.schema.names, to])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(run, f"{schema}, `{to}` binary")
