@@ -25,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.workspace import materialize
+
 KINDS = ("email", "ip", "card", "phone")
 SURE = 0.9
-#: The field is fitted to the mentions of about so many texts, chosen by a hash of the text.
-FITTED_TEXTS = 20_000
+#: The field knows forms that make up one in so many mentions at least, so their number is bounded.
+KNOWN_FORMS = 200_000
 ROUNDS = 8
 _NOTHING = len(KINDS)
 
@@ -37,7 +39,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MENTION = re.compile(r"[^\s@]*+@[^\s@]++|[+(]?[0-9](?:[ ().-]{0,3}[0-9])++")
+_MENTION = re.compile(r"(?<![^\s@])[^\s@]*+@[^\s@]++|@[^\s@]++|[+(]?[0-9](?:[ ().-]{0,3}[0-9])++")
 _ANY = re.compile(r"[0-9@]")
 
 
@@ -65,7 +67,7 @@ def find_patterns(text: str) -> list[tuple[int, int, int]]:
     if not _ANY.search(text):
         return []
     found = [(0, *span) for span in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -111,8 +113,17 @@ class Field:
         return np.log(0.95 * np.exp(self.forms[min(whole)]) + 0.05 / len(self.unseen)) if whole else self.unseen
 
 
-def _label_of(start: int, end: int, spans: list[tuple[int, int, int]]) -> int:
-    return next((kind for kind, a, b in spans if a < end and start < b), _NOTHING)
+def _labels(mentions: list[tuple[int, int, str, str]], spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """For each mention the first kind with a span that overlaps it."""
+    out = np.full(len(mentions), _NOTHING)
+    starts, ends = np.array([m[:2] for m in mentions], np.int64).reshape(-1, 2).T
+    kinds, first, last = np.array([*spans, (_NOTHING, 0, 0)]).T
+    for kind in reversed(range(_NOTHING)):
+        a, b = first[kinds == kind], last[kinds == kind]  # in order, without overlaps
+        if len(a):
+            at = np.searchsorted(b, starts, "right")
+            out[(at < len(a)) & (a[np.minimum(at, len(a) - 1)] < ends)] = kind
+    return out
 
 
 def _observe(batches):
@@ -121,8 +132,8 @@ def _observe(batches):
     for batch in batches:
         for text in batch.column("text").to_pylist():
             spans, before = find_patterns(text), None
-            for start, end, form, _ in _mentions(text):
-                kind = _label_of(start, end, spans)
+            mentions = _mentions(text) if _ANY.search(text) else []
+            for (_, _, form, _), kind in zip(mentions, _labels(mentions, spans).tolist(), strict=True):
                 counts["form", form, kind] += 1
                 if before is not None:
                     counts["near", str(before), kind] += 1
@@ -138,28 +149,29 @@ def fit(docs: DataFrame, text_column: str = "text") -> Field:
     """Learns the potentials.  A form that the patterns never accept has that of nothing; one
     that is rare stays undecided, so that links decide."""
     texts = docs.select(F.col(text_column).cast("string").alias("text")).where("text is not null")
-    share = int(1_000_000 * min(1.0, FITTED_TEXTS / max(1, texts.count())))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-    seen = chosen.mapInArrow(_observe, "what string, name string, kind int, n long").groupBy("what", "name", "kind").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(_observe, "what string, name string, kind int, n long").groupBy("what", "name", "kind").agg(F.sum("n").alias("n"))
+    seen = materialize(counts, "mention-counts")
+    mentions = seen.where("what = 'form'").agg(F.sum("n")).first()[0] or 0
+    common = seen.groupBy("what", "name").agg(F.sum("n").alias("total")).where((F.col("what") == "near") | (F.col("total") > max(3, mentions / KNOWN_FORMS)))
+    seen = seen.join(common.drop("total"), ["what", "name"], "left_semi")
     size = len(KINDS) + 1
     forms: dict[str, np.ndarray] = defaultdict(lambda: np.full(size, 0.5))
     near = np.full((size, size), 5.0)
-    for what, name, kind, n in seen.collect():  # forms in a bounded sample
+    for what, name, kind, n in seen.collect():  # KNOWN_FORMS of each kind at most
         if what == "form":
             forms[name][kind] += n
         else:
             near[int(name), kind] += n
     near = near * near.sum() / np.outer(near.sum(1), near.sum(0))
     same = np.full((size, size), 0.005) + np.eye(size) * 0.98
-    return Field({k: np.log(v / v.sum()) for k, v in forms.items() if v.sum() > 3}, np.full(size, -np.log(size)), np.log(near) / 4, np.log(same))
+    return Field({k: np.log(v / v.sum()) for k, v in forms.items()}, np.full(size, -np.log(size)), np.log(near) / 4, np.log(same))
 
 
 def _label(field: Field, mentions: list[tuple[int, int, str, str]], spans: list[tuple[int, int, int]]) -> np.ndarray:
     """Each mention's probabilities of the kinds and of nothing, by loopy message passing."""
     own = np.array([field.own(form, key) for _, _, form, key in mentions])
-    for i, (start, end, _, _) in enumerate(mentions):
-        if (kind := _label_of(start, end, spans)) != _NOTHING:
-            own[i] = np.where(np.arange(_NOTHING + 1) == kind, 0, -30)
+    given = _labels(mentions, spans)
+    own[given != _NOTHING] = np.where(np.arange(_NOTHING + 1) == given[given != _NOTHING, None], 0, -30)
     last: dict[str, int] = {}
     links = [(i, i + 1, 0) for i in range(len(mentions) - 1)]
     for i, mention in enumerate(mentions):
@@ -189,12 +201,10 @@ def find(text: str, field: Field) -> tuple[list[tuple[int, int, int]], list[tupl
     mentions = _mentions(text) if _ANY.search(text) else []
     if not mentions:
         return spans, []
-    more = []
-    for (start, end, _, _), p in zip(mentions, _label(field, mentions, spans), strict=True):
-        kind = int(p.argmax())
-        if kind != _NOTHING and p[kind] >= SURE and _label_of(start, end, spans) == _NOTHING:
-            more.append((kind, start, end))
-    return spans, more
+    p = _label(field, mentions, spans)
+    kinds = p.argmax(1)
+    new = np.flatnonzero((kinds != _NOTHING) & (p.max(1) >= SURE) & (_labels(mentions, spans) == _NOTHING))
+    return spans, [(int(kinds[i]), *mentions[i][:2]) for i in new]
 
 
 def tag(docs: DataFrame, field: Field, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -223,3 +223,31 @@ def test_repeated_strings_match_all_windows(spark, monkeypatch, crowd):
         gone = {j for s in range(len(text) - size + 1) if seen[text[s : s + size]] > 1 for j in range(s, s + size)}
         kept = bytes(b for j, b in enumerate(text) if j not in gone)
         assert got[i][:2] == (len(text), len(gone)) and hashlib.md5(got[i][2]).digest() == hashlib.md5(kept).digest()
+
+
+def test_personal_data_of_long_and_odd_texts(spark):
+    """Times would be hours if they grew with the square of the text; the texts are made up."""
+    numbers = " ".join(f"10.0.{i % 300}.1" for i in range(30_000))
+    texts = ["1.2.3." + "0" * 5000 + "4", "x" * 1_000_000, "日本" * 300_000 + "5", "a@" * 100_000, "+1(" * 100_000, numbers]
+    docs = documents(spark, texts)
+    rows = by_id(personal_data.tag(docs, personal_data.fit(docs)), "base")
+    assert [s.kind for s in rows[0][0]] == ["ip"] and rows[1] == rows[2] == ([],)
+    assert len(rows[5][0]) == sum(i % 300 < 256 for i in range(30_000))
+
+
+def test_all_patterns_equal_the_plain_expressions():
+    plain = {
+        1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", 2: r"[0-9]([\x20-]?[0-9])+", 3: r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    digits = lambda text: [int(c) for c in text if c.isdigit()]
+    luhn = lambda d: sum(d[-1::-2]) + sum(x * 2 - 9 * (x > 4) for x in d[-2::-2])
+    holds = {
+        1: lambda m: all(int(p) <= 255 for p in m.split(".")),
+        2: lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m)) % 10 == 0,
+        3: lambda m: 8 <= len(digits(m)) <= 15,
+    }
+    for n in range(4000):
+        text = "".join(_random.choice(["0123456789. -+()@a", "0123456789 -"][n % 2]) for _ in range(60))
+        for kind, pattern in plain.items():
+            expected = [m.span() for m in re.finditer(pattern, text) if holds[kind](m[0])]
+            assert [s[1:] for s in personal_data.find_patterns(text) if s[0] == kind] == expected, text
