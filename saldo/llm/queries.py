@@ -73,8 +73,7 @@ def vocabulary() -> byte_bpe.Vocabulary:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of their ids and of the text decoded from them."""
-    words = vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, tables_dir, "documents"), words), words)
+    decoded = byte_bpe.encode(table(spark, tables_dir, "documents"), vocabulary(), decoded=True)
     return decoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -222,11 +223,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     share = MAX_LABELLED / max(1, labelled.count())
     labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")).join(labelled, "id")
-    # Near copies of a text would make all its words tell: those that share the smallest
-    # hash of a long word count once.
-    long_words = F.regexp_extract_all("text", F.lit("\\p{L}{8,}"), F.lit(0))
-    sketch = F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text"))
-    texts = materialize(texts.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).select("text", "toxic"), "labelled-texts")
+    # Near copies of a text would make all its words tell.  Those that share the smallest hash
+    # of all groups of five words count once; two kinds of hash find more of them.
+    words = F.split("text", "\\s+")
+    groups = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+    for seed in range(2):
+        sketch = F.array_min(F.transform(groups, lambda i, seed=seed: F.xxhash64(F.lit(seed), F.slice(words, i, F.lit(5)))))
+        texts = texts.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).drop("sketch")
+    texts = materialize(texts.select("text", "toxic"), "labelled-texts")
     terms = _learn_terms(texts)
     trie = _trie(terms)
 
@@ -266,7 +270,17 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     return docs.mapInArrow(run, f"id {kind}, score double, exact long, misspelled long, quoted long").withColumnRenamed("id", id_column)
 
 
-def drop_toxic(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that score below 0.5, columns as they are; rows without an id stay."""
-    toxic = score(docs, model, id_column, text_column).where("score >= 0.5").select(id_column).distinct()
-    return docs.join(toxic, id_column, "left_anti").select(docs.columns)
+def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
+    """The documents that score below 0.5, columns as they are.  Rows are dropped by the pass
+    that scores them."""
+    trie, weights, clean_words = _trie(model.terms), model.weights, model.clean_words
+
+    def run(batches):
+        for batch in batches:
+            lower = pc.utf8_lower(batch.column(text_column).cast(pa.large_string()))
+            parts = arrays.text_slices([pa.RecordBatch.from_arrays([lower], names=["text"])], "text")
+            scores = [_scores(_features(data, offsets, trie, clean_words), weights) for _, data, offsets in parts]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
