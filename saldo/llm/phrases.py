@@ -59,6 +59,8 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     for _ in range(LONGEST - 2):
         follow = np.where(linked, 1 + np.append(follow[1:], 0), 0)
     return spaced[at], out, out + sizes, text, follow
+#: Phrases that longer ones can be made of.
+_IS_SHORTER = f"words between 1 and {LONGEST - 1}"
 _COUNTED = "lang string, words int, phrase string, border boolean, n long"
 
 
@@ -78,6 +80,12 @@ def _rows(lang: pa.DictionaryArray, words: int, phrases: pa.Array, border: np.nd
     return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "border", "n"])
 
 
+def _whole_table(slots: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    table = np.zeros(TABLE_BITS // 64, np.uint64)
+    table[slots] = bits
+    return table
+
+
 def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts the phrases whose two shorter ones are in the last of the tables, and that no pass
     with an earlier table has counted.  The first pass also counts all words, and their total as
@@ -112,8 +120,9 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Itera
             yield _rows(of(first), words, phrases, border, n)
 
 
-def _table_of(phrases: DataFrame) -> np.ndarray:
-    """The bits of the phrases' hashes: TABLE_BITS, however many phrases there are."""
+def _table_of(phrases: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words of 64 bits in the table of the phrases' hashes that aren't 0, and their places:
+    TABLE_BITS at most, however many phrases there are."""
 
     def bits(batches):
         for batch, data, offsets in arrays.text_slices(batches, "phrase"):
@@ -123,16 +132,14 @@ def _table_of(phrases: DataFrame) -> np.ndarray:
             np.bitwise_or.at(own, which, np.uint64(1) << (keys & np.uint64(63)))
             yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(own.view(np.int64))], names=["slot", "bits"])
 
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
     found = phrases.select("lang", "phrase").mapInArrow(bits, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return table
+    return found.column("slot").to_numpy().astype(np.int32), found.column("bits").to_numpy().view(np.uint64)
 
 
 def _leads_on(found: DataFrame) -> bool:
     """Whether a frequent phrase from the border and another frequent one overlap so that they
     make a longer phrase."""
-    border = found.where(F.col("border") & F.col("words").between(1, LONGEST - 1))
+    border = found.where("border").where(_IS_SHORTER)
     words = F.split("phrase", " ")
     first, last = (F.array_join(F.slice(words, start, F.size(words) - 1), " ") for start in (1, 2))
     ends = lambda frame, side: frame.select("lang", "words", side.alias("shared")).distinct()
@@ -142,19 +149,21 @@ def _leads_on(found: DataFrame) -> bool:
     return not follow.unionByName(lead).isEmpty()
 
 
-def _mine(texts: DataFrame, least: int, table: np.ndarray) -> DataFrame:
-    """All phrases that occur ``least`` times, by passes that start from the table's proposals."""
-    spark, tables, found = texts.sparkSession, [], None
+def _mine(texts: DataFrame, least: int, proposed: DataFrame | None = None) -> DataFrame:
+    """All phrases that occur ``least`` times, by passes that start from the proposed ones."""
+    shared, found = [], None
+    table = (np.zeros(0, np.int32), np.zeros(0, np.uint64)) if proposed is None else _table_of(proposed.where(_IS_SHORTER))
     while True:
-        tables.append(table)
-        shared = spark.sparkContext.broadcast(tables)
-        counts = texts.mapInArrow(lambda batches, shared=shared: _count(batches, shared.value), _COUNTED)
+        shared.append(texts.sparkSession.sparkContext.broadcast(table))
+        counts = texts.mapInArrow(lambda batches, shared=tuple(shared): _count(batches, [_whole_table(*t.value) for t in shared]), _COUNTED)
         counts = counts.groupBy("lang", "words", "phrase", "border").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
         new = materialize(counts, "phrase-counts")
         found = new if found is None else found.withColumn("border", F.lit(False)).unionByName(new)
         if not _leads_on(found):
+            for table in shared:  # all counts are written
+                table.destroy()
             return found.drop("border")
-        table = _table_of(found.where(F.col("words").between(1, LONGEST - 1)))
+        table = _table_of(found.where(_IS_SHORTER))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -166,9 +175,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, id_column: str = "doc_id"
     )
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).drop("id")
     expected = least / SAMPLED
-    nothing = np.zeros(TABLE_BITS // 64, np.uint64)
-    proposed = _mine(sample, max(2, int(expected - 2 * expected**0.5)), nothing)
-    return _mine(texts.drop("id"), least, _table_of(proposed.where(F.col("words").between(1, LONGEST - 1))))
+    proposed = _mine(sample, max(2, int(expected - 2 * expected**0.5)))
+    return _mine(texts.drop("id"), least, proposed)
 
 
 def _whole(column: Column) -> Column:
