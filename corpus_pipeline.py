@@ -39,9 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, the text's ``tokens``, their number, and whether they decode to the text."""
-    words = vocabulary()
     texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
-    encoded = byte_bpe.decode(byte_bpe.encode(texts.withColumn("doc", F.struct("doc_id", "digest")), words, "doc"), words)
+    encoded = byte_bpe.encode(texts.withColumn("doc", F.struct("doc_id", "digest")), vocabulary(), "doc", decoded=True)
     return encoded.select("doc.doc_id", "tokens", F.size("tokens").alias("n_tokens"), (F.sha2("decoded", 256) == F.col("doc.digest")).alias("decodes"))
 
 
