@@ -4,9 +4,9 @@ A phrase can only be frequent if the phrases without its first and without its l
 A sample of the texts, mined with a lower threshold, proposes phrases.  One pass over all texts
 then counts the proposed ones and their negative border: every phrase that isn't proposed while
 its two shorter ones are.  If something in the border turns out frequent, longer phrases may have
-been missed, so another pass counts what the frequent phrases found so far lead to, until
-nothing is left to count.  The result is exact whatever the sample holds; a poor one only costs
-passes.
+been missed, so an expansion pass counts what the frequent phrases found so far lead to, and what
+that leads to in turn, until nothing is left to count.  The result is exact whatever the sample
+holds; a poor one only leaves more to the expansion.
 
 The proposed phrases go to the tasks as a table of hashed bits of fixed size.  Hashes that
 collide let some needless phrases be counted, and no phrase is missed.
@@ -61,7 +61,10 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return spaced[at], out, out + sizes, text, follow
 #: Phrases that longer ones can be made of.
 _IS_SHORTER = f"words between 1 and {LONGEST - 1}"
-_COUNTED = "lang string, words int, phrase string, border boolean, n long"
+#: ``kind`` is twice the number of words, and one more for phrases outside the last table.
+_COUNTED = "lang string, phrase string, kind int, n long"
+#: Texts are handled in slices of about this many bytes.
+SLICE_BYTES = 3 << 20
 
 
 def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lang: pa.DictionaryArray) -> np.ndarray:
@@ -75,9 +78,9 @@ def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _rows(lang: pa.DictionaryArray, words: int, phrases: pa.Array, border: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [lang.dictionary.take(lang.indices), pa.array(np.full(len(n), words, np.int32)), phrases, pa.array(border), pa.array(n.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "border", "n"])
+def _rows(lang: pa.DictionaryArray, phrases: pa.Array, kind: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [lang.dictionary.take(lang.indices), phrases, pa.array(kind.astype(np.int32)), pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "kind", "n"])
 
 
 def _whole_table(slots: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -86,11 +89,12 @@ def _whole_table(slots: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return table
 
 
-def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray], expand: bool) -> Iterator[pa.RecordBatch]:
     """Counts the phrases whose two shorter ones are in the last of the tables, and that no pass
     with an earlier table has counted.  The first pass also counts all words, and their total as
-    the phrase of no words.  ``border`` marks phrases outside the last table."""
-    for batch, data, offsets in arrays.text_slices(batches, "text"):
+    the phrase of no words.  With ``expand``, phrases that are counted for the first time lead on
+    to longer ones, as if they were in the table."""
+    for batch, data, offsets in arrays.text_slices(batches, "text", SLICE_BYTES):
         joined, starts, ends, text, follow = _phrases(data, offsets)
         names = batch.column("lang").dictionary_encode()
         lang = names.indices.to_numpy()[text]
@@ -98,7 +102,7 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Itera
         if len(tables) == 1:
             total = np.bincount(lang, minlength=len(names.dictionary))
             each = pa.DictionaryArray.from_arrays(pa.array(np.arange(len(total)), pa.int32()), names.dictionary)
-            yield _rows(each, 0, pa.array([""] * len(total)), np.zeros(len(total), bool), total)
+            yield _rows(each, pa.array([""] * len(total)), np.zeros(len(total)), total)
         at = np.arange(len(starts))
         # By table, the places where a phrase of so many words starts that its pass has followed.
         followed = np.ones((len(tables), len(starts) + 1), bool)
@@ -109,15 +113,16 @@ def _count(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Itera
             reached = followed[:, at] & (followed[:, at + 1] | (words == 1))
             keys = _keys(joined, starts[at], ends[at + words - 1], of(at))
             held = np.array([_holds(table, keys) for table in tables])
+            new = ~reached[:-1].any(0)
+            held[-1] |= new & expand
             followed = np.zeros_like(followed)
             followed[:, at] = reached & held
-            new = ~reached[:-1].any(0)
             _, first, n = np.unique(keys[new], return_index=True, return_counts=True)
             border, first = ~held[-1][new][first], at[new][first]
             sizes = ends[first + words - 1] - starts[first]
             cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
             phrases = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(cuts), pa.py_buffer(arrays.gather(joined, starts[first], sizes))])
-            yield _rows(of(first), words, phrases, border, n)
+            yield _rows(of(first), phrases, 2 * words + border, n)
 
 
 def _table_of(phrases: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +155,18 @@ def _leads_on(found: DataFrame) -> bool:
 
 
 def _mine(texts: DataFrame, least: int, proposed: DataFrame | None = None) -> DataFrame:
-    """All phrases that occur ``least`` times, by passes that start from the proposed ones."""
+    """All phrases that occur ``least`` times, by passes that start from the proposed ones, or
+    that find phrases of one word more each without any."""
     shared, found = [], None
     table = (np.zeros(0, np.int32), np.zeros(0, np.uint64)) if proposed is None else _table_of(proposed.where(_IS_SHORTER))
     while True:
         shared.append(texts.sparkSession.sparkContext.broadcast(table))
-        counts = texts.mapInArrow(lambda batches, shared=tuple(shared): _count(batches, [_whole_table(*t.value) for t in shared]), _COUNTED)
-        counts = counts.groupBy("lang", "words", "phrase", "border").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+        expand = proposed is not None and len(shared) > 1
+        counts = texts.mapInArrow(lambda batches, shared=tuple(shared), expand=expand: _count(batches, [_whole_table(*t.value) for t in shared], expand), _COUNTED)
+        # Each slice's phrases are summed already and most are rare, so they are dealt out as they are.
+        counts = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("kind").alias("kind"))
+        counts = counts.where((F.col("n") >= least) | (F.col("kind") == 0))
+        counts = counts.select("lang", F.floor(F.col("kind") / 2).cast("int").alias("words"), "phrase", (F.col("kind") % 2 == 1).alias("border"), "n")
         new = materialize(counts, "phrase-counts")
         found = new if found is None else found.withColumn("border", F.lit(False)).unionByName(new)
         if not _leads_on(found):
@@ -175,7 +185,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, id_column: str = "doc_id"
     )
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).drop("id")
     expected = least / SAMPLED
-    proposed = _mine(sample, max(2, int(expected - 2 * expected**0.5)))
+    proposed = _mine(sample, max(2, int(expected - expected**0.5)))
     return _mine(texts.drop("id"), least, proposed)
 
 
