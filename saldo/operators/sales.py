@@ -162,8 +162,8 @@ def sales_with_dimensions(
     cutoff: _dt.date = DEFAULT_CUTOFF,
     project: str | None = None,
 ) -> DataFrame:
-    """The sales base plus the matched dimension keys ``_r_codigo``,
-    ``_c_documento``, ``_m_codigo`` and ``_p_codigo`` (NULL when unmatched)."""
+    """The sales base plus the step's id ``_id_proceso`` and the matched dimension keys
+    ``_r_codigo``, ``_c_documento``, ``_m_codigo`` and ``_p_codigo`` (NULL when unmatched)."""
     sales = _resolve_addons(sales_in_scope(procesos, cutoff), unidades)
 
     res = reservations(procesos).select(
@@ -194,6 +194,7 @@ def sales_with_dimensions(
     df = df.join(res, df["codigo_proforma"] == res["_r_codigo"], "left")
 
     df = df.select(
+        F.col("id_proceso").alias("_id_proceso"),
         "_r_codigo",
         "_c_documento",
         "_m_codigo",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saldo.functions.labels import OPEN_INSTALMENT_STATES
 from saldo.functions.money import MONEY, sum_money, zero
 from saldo.operators.receivables import open_instalments
+from saldo.operators.running import running_totals
 
 _NEVER = _dt.date(9999, 12, 31)
 
@@ -27,16 +28,12 @@ def apply_oldest_first(cuotas: DataFrame, unidades: DataFrame, clientes: DataFra
     due = open_instalments(cuotas).join(units, "unidad_id").join(clients, "cliente_id")
     money = paid.select("cliente", "unidad", F.greatest("total_pagado", zero()).alias("_money"))
     due = due.join(money, ["cliente", "unidad"], "left")
-    # Rows without a client or contract have no money: the id keeps them apart.
-    nobody = F.when(F.col("cliente").isNull() | F.col("unidad").isNull(), F.col("id_cuota"))
-    earlier = (
-        Window.partitionBy("cliente", "unidad", nobody)
-        .orderBy(F.col("fecha_vcto").asc_nulls_last(), "id_cuota")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     need = F.greatest(F.coalesce("monto_programado", zero()), zero())
-    left = F.greatest(F.coalesce("_money", zero()) - F.coalesce(F.sum("_need").over(earlier), F.lit(0)), F.lit(0))
-    taken = due.withColumn("_need", need).withColumn("aplicado", F.least("_need", left).cast(MONEY))
+    # One pair may hold most instalments, so the running total isn't a window over pairs.
+    oldest_first = [F.col("fecha_vcto").asc_nulls_last(), F.col("id_cuota")]
+    due = running_totals(due, ["cliente", "unidad"], oldest_first, {"_until": need})
+    left = F.greatest(F.coalesce("_money", zero()) - (F.col("_until") - need), F.lit(0))
+    taken = due.withColumn("aplicado", F.least(need, left).cast(MONEY))
     return taken.select(
         "id_cuota",
         "cliente",
@@ -110,3 +107,25 @@ def unidentified_receipts(cuotas: DataFrame, abonos: DataFrame) -> DataFrame:
     return abonos.where(F.col("id_cuota").isNull()).unionByName(
         booked.join(cuotas.select("id_cuota"), "id_cuota", "left_anti").select(*abonos.columns)
     )
+
+
+def movements(cuotas: DataFrame, unidades: DataFrame, abonos: DataFrame) -> DataFrame:
+    """Instalments due (``cargo``) and receipts (``abono``, negative) with their contract, NULL
+    for those that reach none.  Annulled instalments are no charges, but keep their receipts."""
+    units = unidades.select(F.col("id").alias("unidad_id"), "codigo_proforma")
+    owed = cuotas.join(units, "unidad_id", "left")
+    charge = owed.where(~F.col("estado").eqNullSafe(F.lit("anulado")))
+    booked = abonos.join(owed.select("id_cuota", "codigo_proforma"), "id_cuota", "left")
+    row = lambda kind, key, day, amount: ["codigo_proforma", F.col(day).alias("fecha"), F.lit(kind).alias("tipo"), F.col(key).alias("id_movimiento"), F.coalesce(amount, zero()).cast(MONEY).alias("importe")]
+    return charge.select(*row("cargo", "id_cuota", "fecha_vcto", F.col("monto_programado"))).unionByName(
+        booked.select(*row("abono", "id_abono", "fecha_abono", -F.col("monto")))
+    )
+
+
+def statements(moves: DataFrame) -> DataFrame:
+    """Each contract's movements in order of date (none last), charges first, with the balance
+    after each."""
+    order = [F.col("fecha").asc_nulls_last(), F.col("tipo").desc(), F.col("id_movimiento")]
+    known = moves.where("codigo_proforma is not null")
+    ordered = running_totals(known, ["codigo_proforma"], order, {"orden": F.lit(1), "saldo": F.col("importe")})
+    return ordered.select("codigo_proforma", F.col("orden").cast("bigint"), "fecha", "tipo", "id_movimiento", "importe", F.col("saldo").cast(MONEY))

@@ -12,10 +12,13 @@ Stages, each audited:
 4. ``report_summary`` -- write the summary record and the top ten debts.
 5. ``snapshot`` (optional) -- replace the as-of day of the ledger snapshot table.
 
-Every output is replaced, so a run stopped after any write and started again ends
-with the same outputs as one clean run; the audit table keeps both attempts.  Each
-stage reads its inputs back from the previous stage's written output, which cuts
-the lineage: a lost executor recomputes from files, not from the sources.
+Each run writes new versions of its outputs, which become current together when the last
+stage has ended.  So a run that stops anywhere leaves all earlier outputs readable, and one
+that is started again ends with the outputs of a clean run; the audit table keeps both
+attempts.  A resumable run also keeps the stages that an earlier run has finished with the
+same parameters and the same rows in their tables.  Each stage reads its inputs back from the
+previous stage's written output, which cuts the lineage: a lost executor recomputes from
+files, not from the sources.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from saldo.operators import reports
 from saldo.operators.sales import DEFAULT_CUTOFF, sales_base
 from saldo.plans.audit import AuditLog
 from saldo.plans.ingest import ingest_payment_workbooks
+from saldo.plans.publications import Publications, fingerprint
 from saldo.sources import sinks
 from saldo.sources.tables import SourceTables
 from saldo.workspace import materialize, new_work_dir
@@ -46,8 +50,15 @@ OUTPUTS = {
     "items": "cobranzas_items_report",
     "summary": "cobranzas_summary",
     "top": "cobranzas_top10",
-    "snapshots": "snapshots",
-    "audit": "audit",
+}
+
+SALES_TABLES = ("procesos", "clientes", "unidades", "proyectos")
+#: Stages in order: the method that runs each, its outputs, and the tables that it depends on.
+STAGES = {
+    "extract_redshift_ventas": ("extract_sales", ("sales",), SALES_TABLES),
+    "extract_excel_pagos": ("extract_payments", ("payments",), ("pagos_recibidos",)),
+    "transform_cobranzas": ("build_ledgers", ("ledger", "items"), (*SALES_TABLES, "pagos_recibidos")),
+    "report_summary": ("report", ("summary", "top"), (*SALES_TABLES, "pagos_recibidos")),
 }
 
 
@@ -71,7 +82,9 @@ class DailyRun:
 
     ``payments`` replaces the ``pagos_recibidos`` table as the payments sheet (for
     example a sheet read from workbooks); ``sales`` replaces the built sales base
-    (for example the result of caller-supplied SQL).
+    (for example the result of caller-supplied SQL).  With ``resumable`` every stage leaves a
+    fingerprint of its tables and parameters, and is skipped if the last resumable run that
+    finished it left the same.
     """
 
     def __init__(
@@ -85,6 +98,7 @@ class DailyRun:
         snapshot: bool = False,
         payments: DataFrame | None = None,
         sales: DataFrame | None = None,
+        resumable: bool = False,
     ):
         self.spark = spark
         self.tables = SourceTables(spark, tables_dir)
@@ -95,12 +109,27 @@ class DailyRun:
         self.snapshot = snapshot
         self.payments = payments
         self.sales = sales
-        self.audit = AuditLog(spark, self.path("audit"))
+        self.resumable = resumable
+        self.audit = AuditLog(spark, _join(out_root, "audit"))
+        self.versions = Publications(spark, out_root)
+        self.actions: dict[str, str] = {}
+        self._new: dict[str, str] = {}
+        self._marks: dict[str, str] = {}
         self.item_payments_found: bool | None = None
         self.half_tagged_rows: int | None = None
 
     def path(self, output: str) -> str:
-        return _join(self.out_root, OUTPUTS[output])
+        """Where this run has written an output; otherwise its current version."""
+        return self.versions.path(self._new.get(output) or self.versions.current()[output])
+
+    def _new_path(self, output: str, folder: str | None = None) -> str:
+        self._new[output] = self.versions.new_place(folder or OUTPUTS[output])
+        return self.path(output)
+
+    def publish(self) -> None:
+        """Makes everything that this run has written current, in one step."""
+        self.versions.publish(self._new)
+        self._new = {}
 
     # -- stages ------------------------------------------------------------------
 
@@ -111,7 +140,7 @@ class DailyRun:
             if sales is None:
                 sales = sales_base(t.procesos, t.clientes, t.unidades, t.proyectos, self.cutoff, self.project)
             obs = Observation("sales")
-            sinks.write_parquet(sales.observe(obs, F.count(F.lit(1)).alias("rows")), self.path("sales"))
+            sinks.write_parquet(sales.observe(obs, F.count(F.lit(1)).alias("rows")), self._new_path("sales"))
             st.record(rows=obs.get["rows"], columns=list(sales.columns), path=self.path("sales"))
 
     def extract_payments(self) -> None:
@@ -123,7 +152,7 @@ class DailyRun:
                 raise payment_ops.MissingColumnsError(missing)
             obs = Observation("payments")
             as_read = payment_ops.with_normal_headers(sheet).observe(obs, F.count(F.lit(1)).alias("rows"))
-            sinks.write_parquet(as_read, self.path("payments"))
+            sinks.write_parquet(as_read, self._new_path("payments"))
             self.item_payments_found = self.half_tagged_rows = None
             st.record(rows=obs.get["rows"], missing_required_columns=[], path=self.path("payments"))
 
@@ -157,10 +186,10 @@ class DailyRun:
                 F.count_if(F.col("deuda_pendiente") > 0).alias("ventas_con_deuda"),
                 F.coalesce(F.max("deuda_pendiente"), zero()).alias("top_deuda_max"),
             )
-            sinks.write_parquet(observed, self.path("ledger"))
+            sinks.write_parquet(observed, self._new_path("ledger"))
             items = ledger_ops.item_ledger(sales, payment_ops.paid_by_item(pagos))
             # Written empty without item payments, so that no earlier run's rows stay.
-            sinks.write_parquet(items if self.item_payments_found else items.limit(0), self.path("items"))
+            sinks.write_parquet(items if self.item_payments_found else items.limit(0), self._new_path("items"))
             m = obs.get
             st.record(
                 rows_out=m["rows_out"],
@@ -173,25 +202,52 @@ class DailyRun:
             )
 
     def report(self) -> None:
-        write_summary(self._written("ledger"), self.path("summary"), self.path("top"), self.audit)
+        write_summary(self._written("ledger"), self._new_path("summary"), self._new_path("top"), self.audit)
 
     def take_snapshot(self) -> None:
         with self.audit.stage("snapshot") as st:
             ledger = self._written("ledger")
             obs = Observation("snapshot")
-            sinks.write_snapshot(
-                ledger.observe(obs, F.count(F.lit(1)).alias("rows")), self.path("snapshots"), self.as_of
-            )
+            day = f"snapshot_date={self.as_of.isoformat()}"
+            sinks.write_parquet(ledger.observe(obs, F.count(F.lit(1)).alias("rows")), self._new_path(day, f"snapshots/{day}"))
             st.record(snapshot_date=self.as_of.isoformat(), rows=obs.get["rows"])
 
+    def snapshots(self) -> DataFrame:
+        """The current version of each snapshot day as one table with ``snapshot_date``."""
+        places = [place for name, place in self.versions.current().items() if name.startswith("snapshot_date=")]
+        reader = self.spark.read.option("basePath", self.versions.path("snapshots"))
+        return reader.parquet(*map(self.versions.path, places)).drop("version")
+
+    def _fingerprint(self, tables: tuple[str, ...]) -> str:
+        """Of the parameters and the rows of some tables, each read once a run."""
+        given = {"pagos_recibidos": self.payments, "procesos": self.sales}
+        for name in tables:
+            if name not in self._marks:
+                self._marks[name] = fingerprint(getattr(self.tables, name) if given.get(name) is None else given[name])
+        return repr([str(self.cutoff), self.project, str(self.as_of), *(self._marks[name] for name in tables)])
+
+    def run_stage(self, stage: str) -> None:
+        method, outputs, tables = STAGES[stage]
+        if self.resumable:
+            mark = self._fingerprint(tables)
+            before, places = self.versions.finished(stage)
+            if mark == before:
+                self._new |= places
+                self.actions[stage] = "omitida"
+                return
+        getattr(self, method)()
+        if self.resumable:
+            self.versions.finish(stage, mark, {name: self._new[name] for name in outputs})
+        self.actions[stage] = "ejecutada"
+
     def run(self) -> DataFrame:
-        """All stages in order; returns the written contract ledger."""
-        self.extract_sales()
-        self.extract_payments()
-        self.build_ledgers()
-        self.report()
+        """All stages in order, then their outputs become current; returns the written
+        contract ledger."""
+        for stage in STAGES:
+            self.run_stage(stage)
         if self.snapshot:
             self.take_snapshot()
+        self.publish()
         return self._written("ledger")
 
 
@@ -199,6 +255,13 @@ def run_daily_collections(spark: SparkSession, tables_dir: str, out_root: str, *
     return DailyRun(spark, tables_dir, out_root, **params).run()
 
 
+def read_output(spark: SparkSession, out_root: str, output: str) -> DataFrame:
+    """The current version of an output (a key of ``OUTPUTS``) of the daily run."""
+    versions = Publications(spark, out_root)
+    path = versions.path(versions.current()[output])
+    return spark.read.json(path) if output == "summary" else spark.read.parquet(path)
+
+
 def daily_collections_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily run with default parameters into a fresh folder; the written
     contract ledger."""
@@ -212,14 +275,14 @@ def collections_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_root = new_work_dir(spark, "summary")
     ledger = materialize(contract_ledger(spark, tables_dir), "ledger")
     top_path = _join(out_root, OUTPUTS["top"])
-    write_summary(ledger, _join(out_root, OUTPUTS["summary"]), top_path, AuditLog(spark, _join(out_root, OUTPUTS["audit"])))
+    write_summary(ledger, _join(out_root, OUTPUTS["summary"]), top_path, AuditLog(spark, _join(out_root, "audit")))
     return spark.read.parquet(top_path)
 
 
 def collections_from_workbooks(spark: SparkSession, tables_dir: str, workbooks: str, out_root: str, **params) -> DataFrame:
     """The daily run with the payments of a folder of workbooks; stops before any output is
     replaced when a workbook lacks a required column."""
-    audit = AuditLog(spark, _join(out_root, OUTPUTS["audit"]))
+    audit = AuditLog(spark, _join(out_root, "audit"))
     payments = ingest_payment_workbooks(spark, workbooks, new_work_dir(spark, "workbook-rows"), audit)
     return run_daily_collections(spark, tables_dir, out_root, payments=payments, **params)
 
@@ -241,9 +304,12 @@ def snapshot_contract_ledger(
     first.extract_sales()
     first.extract_payments()
     first.build_ledgers()
+    first.publish()
     for day in days:
-        DailyRun(spark, tables_dir, out_root, as_of=day, snapshot=True).take_snapshot()
-    return sinks.read_snapshots(spark, first.path("snapshots"))
+        run = DailyRun(spark, tables_dir, out_root, as_of=day, snapshot=True)
+        run.take_snapshot()
+        run.publish()
+    return first.snapshots()
 
 
 def export_ledgers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

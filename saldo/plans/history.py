@@ -209,12 +209,16 @@ def ledger_history(spark: SparkSession, tables_dir: str, days: list | None = Non
 
 # -- incremental merge ------------------------------------------------------------------
 
-LEDGER_BUCKETS = 64
 FOLD_AFTER = 30
 
 
-def _bucket(codigo: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(codigo), F.lit(buckets)).cast("int")
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    """Partial paid totals added up."""
+    return totals.groupBy(*keys).agg(
+        sum_money("total_pagado").alias("total_pagado"),
+        F.sum("n_pagos").cast("bigint").alias("n_pagos"),
+        F.max("fecha_ultimo_pago").alias("fecha_ultimo_pago"),
+    )
 
 
 class LedgerStore:
@@ -222,51 +226,37 @@ class LedgerStore:
 
     Layout under ``root``:
 
-    * ``totals/merge=<id>`` -- contract-level partial totals per batch and contract,
-      one folder per merge;
-    * ``ledger/bucket=<n>`` -- ledger rows, hash-bucketed by contract code;
+    * ``totals/merge=<id>`` -- contract-level partial totals per batch and contract;
+    * ``ledger/merge=<id>`` -- ledger rows of the contracts that the merge changed, with the
+      merge's number; the first merge writes all contracts;
     * ``applied`` -- the commit log: each merged batch id with its merge id.
 
-    A merge writes the partial totals of the batches not yet applied into a new
-    folder, rebuilds only the ledger buckets holding contracts those batches paid
-    (from the sales base and the committed totals plus the new folder), and then
-    commits by appending its batch ids to the log.  Totals folders without a commit
-    are ignored, so a merge stopped part-way and run again counts every payment
-    once, and a batch offered twice is skipped.
-
-    When more than ``fold_after`` committed totals folders exist, a merge first folds
-    them into one (per-contract sums) and records which folders the fold replaces in
-    ``folds``; readers then use the fold instead, so a rebuild reads a bounded number
-    of folders however many days have been merged.
+    A merge writes only what changes: the partial totals of the batches not yet applied, and
+    new ledger rows of the contracts that they paid.  It then commits by appending its batch
+    ids to the log.  Readers take each contract's rows from its latest committed merge.
+    Folders without a commit are ignored, so a merge stopped part-way and run again counts
+    every payment once, and a batch offered twice is skipped.
+
+    When more than ``fold_after`` merges have been committed, the next one first folds them:
+    one folder of per-contract sums and one of current ledger rows replace theirs, which the
+    table ``folds`` records.  So reads touch a bounded number of folders however many days have
+    been merged.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        sales: DataFrame,
-        buckets: int = LEDGER_BUCKETS,
-        fold_after: int = FOLD_AFTER,
-    ):
+    def __init__(self, spark: SparkSession, root: str, sales: DataFrame, fold_after: int = FOLD_AFTER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.sales = sales
-        self.buckets = buckets
         self.fold_after = fold_after
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        return sinks.read_if_written(self.spark, self._path(name))
 
     def _committed_merges(self) -> list[str]:
-        """Totals folders in force: committed merges and folds, minus folded ones."""
+        """Folders in force: committed merges and folds, minus folded ones."""
         log = self._read("applied")
         merges = set() if log is None else {r["merge_id"] for r in log.select("merge_id").distinct().collect()}
         folds = self._read("folds")
@@ -276,59 +266,30 @@ class LedgerStore:
             merges -= {r["folded"] for r in rows}
         return sorted(merges)
 
+    def _committed(self, name: str, merges: list[str]) -> DataFrame:
+        return self._read(name).where(F.col("merge").isin(*merges))
+
+    def _current_rows(self, merges: list[str]) -> DataFrame:
+        """Each contract's ledger rows of its latest merge; sales without a contract code never
+        change."""
+        rows = self._committed("ledger", merges)
+        latest = rows.groupBy(F.col("codigo_proforma").alias("_codigo")).agg(F.max("numero").alias("_numero"))
+        same = rows["codigo_proforma"].eqNullSafe(latest["_codigo"]) & (rows["numero"] == latest["_numero"])
+        return rows.join(latest, same, "left_semi")
+
     def fold(self) -> None:
-        """Replace the committed totals folders by one folder of per-contract sums."""
+        """Replace the committed folders by one of sums and one of current ledger rows."""
         merges = self._committed_merges()
         if len(merges) < 2:
             return
         fold_id = f"fold-{uuid.uuid4().hex}"
-        folded = (
-            self._totals(merges)
-            .groupBy("codigo_proforma", "bucket")
-            .agg(
-                sum_money("total_pagado").alias("total_pagado"),
-                F.sum("n_pagos").cast("bigint").alias("n_pagos"),
-                F.max("fecha_ultimo_pago").alias("fecha_ultimo_pago"),
-            )
-            .withColumn("batch", F.lit(fold_id))
-            .select("batch", "codigo_proforma", "total_pagado", "n_pagos", "fecha_ultimo_pago", "bucket")
-        )
-        folded.write.mode("overwrite").parquet(self._path(f"totals/merge={fold_id}"))
-        self.spark.createDataFrame([(fold_id, m) for m in merges], "fold_id string, folded string").write.mode(
+        sums = _summed(self._committed("totals", merges), "codigo_proforma").withColumn("batch", F.lit(fold_id))
+        sums.write.parquet(self._path(f"totals/merge={fold_id}"))
+        self._current_rows(merges).drop("merge").write.parquet(self._path(f"ledger/merge={fold_id}"))
+        self.spark.createDataFrame([(fold_id, m) for m in merges], "fold_id string, folded string").coalesce(1).write.mode(
             "append"
         ).parquet(self._path("folds"))
 
-    def _totals(self, merges: list[str]) -> DataFrame | None:
-        totals = self._read("totals")
-        if totals is None or not merges:
-            return None
-        return totals.where(F.col("merge").isin(*merges))
-
-    def _rebuild(self, merges: list[str], buckets: DataFrame | None) -> None:
-        """Rewrite the ledger buckets in ``buckets`` (all when ``None``)."""
-        sales = self.sales.withColumn("bucket", _bucket(F.col("codigo_proforma"), self.buckets))
-        totals = self._totals(merges)
-        if buckets is not None:
-            sales = sales.join(buckets, "bucket", "left_semi")
-        if totals is None:
-            paid = self.spark.createDataFrame(
-                [], "codigo_proforma string, total_pagado decimal(18,2), n_pagos bigint, fecha_ultimo_pago date"
-            )
-        else:
-            if buckets is not None:
-                totals = totals.join(buckets, "bucket", "left_semi")
-            paid = totals.groupBy("codigo_proforma").agg(
-                sum_money("total_pagado").alias("total_pagado"),
-                F.sum("n_pagos").cast("bigint").alias("n_pagos"),
-                F.max("fecha_ultimo_pago").alias("fecha_ultimo_pago"),
-            )
-        ledger = contract_ledger(sales.select(*SALES_BASE_COLUMNS), paid)
-        ledger = ledger.withColumn("bucket", _bucket(F.col("codigo_proforma"), self.buckets))
-        # One writer per bucket keeps one file per bucket folder.
-        ledger.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(self._path("ledger"))
-
     def merge(self, payments: DataFrame, batch: Column | str) -> None:
         """Merge every batch of ``payments`` (batch id from ``batch``) not yet applied."""
         if len(self._committed_merges()) > self.fold_after:
@@ -341,31 +302,33 @@ class LedgerStore:
             keyed = keyed.join(log.select("batch").distinct(), "batch", "left_anti")
         merge_id = f"m-{uuid.uuid4().hex}"
         pending_path = self._path(f"pending/merge={merge_id}")
-        keyed.select("batch").distinct().write.mode("overwrite").parquet(pending_path)
-        partial = (
-            contract_level_payments(keyed)
-            .where(F.col("codigo_proforma").isNotNull())
-            .groupBy("batch", "codigo_proforma")
-            .agg(
-                sum_money("monto_pagado").alias("total_pagado"),
-                F.count("monto_pagado").alias("n_pagos"),
-                F.max(payment_date("fecha_pago")).alias("fecha_ultimo_pago"),
-            )
-            .withColumn("bucket", _bucket(F.col("codigo_proforma"), self.buckets))
+        keyed.select("batch").distinct().write.parquet(pending_path)
+        pending = self.spark.read.parquet(pending_path)
+        if committed and pending.isEmpty():
+            return
+        partial = contract_level_payments(keyed).where(F.col("codigo_proforma").isNotNull()).groupBy("batch", "codigo_proforma").agg(
+            sum_money("monto_pagado").alias("total_pagado"),
+            F.count("monto_pagado").alias("n_pagos"),
+            F.max(payment_date("fecha_pago")).alias("fecha_ultimo_pago"),
         )
-        partial.write.mode("overwrite").parquet(self._path(f"totals/merge={merge_id}"))
-        merges = committed + [merge_id]
-        if self._read("ledger") is None:
-            self._rebuild(merges, None)
-        else:
-            touched = self.spark.read.parquet(self._path(f"totals/merge={merge_id}")).select("bucket").distinct()
-            self._rebuild(merges, touched)
-        self.spark.read.parquet(pending_path).withColumns(
-            {"merge_id": F.lit(merge_id), "aplicado_en": F.current_timestamp()}
-        ).write.mode("append").parquet(self._path("applied"))
+        partial.write.parquet(self._path(f"totals/merge={merge_id}"))
+        self._write_changed(committed, merge_id)
+        pending.withColumns({"merge_id": F.lit(merge_id), "aplicado_en": F.current_timestamp()}).write.mode("append").parquet(
+            self._path("applied")
+        )
+
+    def _write_changed(self, committed: list[str], merge_id: str) -> None:
+        """New ledger rows of the contracts that the merge paid; of all contracts the first time."""
+        totals, sales, number = self._committed("totals", [*committed, merge_id]), self.sales, 1
+        if committed:
+            changed = self.spark.read.parquet(self._path(f"totals/merge={merge_id}")).select("codigo_proforma").distinct()
+            totals, sales = (x.join(changed, "codigo_proforma", "left_semi") for x in (totals, sales))
+            number += self._committed("ledger", committed).agg(F.max("numero")).first()[0] or 0
+        ledger = contract_ledger(sales.select(*SALES_BASE_COLUMNS), _summed(totals, "codigo_proforma"))
+        ledger.withColumn("numero", F.lit(number).cast("bigint")).write.parquet(self._path(f"ledger/merge={merge_id}"))
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("ledger")).select(*LEDGER_COLUMNS)
+        return self._current_rows(self._committed_merges()).select(*LEDGER_COLUMNS)
 
 
 def incremental_ledger_merge(

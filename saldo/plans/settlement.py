@@ -26,3 +26,11 @@ def instalment_settlement(tables: SourceTables, out_root: str) -> DataFrame:
     instalment settled against its own receipts."""
     sinks.write_parquet(settlement.unidentified_receipts(tables.cuotas, tables.abonos_cuota), f"{out_root}/abonos_sin_cuota")
     return settlement.settle_instalments(tables.cuotas, tables.abonos_cuota)
+
+
+def account_statements(tables: SourceTables, out_root: str) -> DataFrame:
+    """Write movements that reach no contract (``movimientos_sin_contrato``) and return every
+    contract's statement of account."""
+    moves = settlement.movements(tables.cuotas, tables.unidades, tables.abonos_cuota)
+    sinks.write_parquet(moves.where("codigo_proforma is null"), f"{out_root}/movimientos_sin_contrato")
+    return settlement.statements(moves)

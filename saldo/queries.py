@@ -392,3 +392,45 @@ def repair_payment_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return repair.repair_payment_codes(t.pagos_recibidos, t.procesos)
+
+
+# -- history --------------------------------------------------------------------------
+
+
+def contract_debt_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import timeline
+    from saldo.workspace import new_work_dir
+
+    return timeline.store_timeline(_tables(spark, tables_dir), new_work_dir(spark, "debt-timeline"))
+
+
+# -- instalments and arrears ------------------------------------------------------------
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.plans import settlement
+    from saldo.workspace import new_work_dir
+
+    return settlement.account_statements(_tables(spark, tables_dir), new_work_dir(spark, "statements"))
+
+
+def arrears_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import arrears
+
+    t = _tables(spark, tables_dir)
+    return arrears.roll_rates(t.cuotas, t.unidades, t.abonos_cuota)
+
+
+# -- master data and currency --------------------------------------------------------------
+
+
+def client_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import masters
+
+    return masters.client_master(_tables(spark, tables_dir).clientes)
+
+
+def double_sold_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from saldo.operators import masters
+
+    return masters.double_sold_units(_tables(spark, tables_dir).procesos)

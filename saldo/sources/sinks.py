@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` before anything is written there."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of headed CSV part files."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -33,11 +33,15 @@ def available() -> list[str]:
     return names
 
 
+def with_shared(body: str) -> str:
+    """A statement on the shared definitions; further ones may follow after a comma."""
+    return f"WITH {_strip_comments(_read(SQL_FOLDERS[0], SHARED)).strip()}\n{body.strip()}"
+
+
 def duckdb_sql(name: str) -> str:
     """The complete DuckDB statement for one query."""
     for folder in SQL_FOLDERS:
         if os.path.exists(os.path.join(folder, f"{name}.sql")):
             body = _strip_comments(_read(folder, name)).strip()
-            shared = _strip_comments(_read(SQL_FOLDERS[0], SHARED)).strip()
-            return f"WITH {shared}\n{body}"
+            return with_shared(body)
     raise KeyError(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saldo import queries
 from saldo.operators.payments import MissingColumnsError
-from saldo.plans.daily_run import DailyRun
+from saldo.plans.daily_run import STAGES, DailyRun, read_output
 from saldo.plans.history import LedgerStore, ledger_history
 from saldo.sources.tables import SourceTables
 from saldo.streaming import payments as sp
@@ -42,8 +42,7 @@ def test_rerun_of_a_day_gives_the_same_outputs(spark, small_dir, tmp_path):
     stopped.extract_sales()
     again = DailyRun(spark, small_dir, out, as_of="2026-06-30", snapshot=True)
     assert sorted(map(tuple, again.run().collect()), key=str) == expected
-    snaps = spark.read.parquet(again.path("snapshots"))
-    assert snaps.count() == len(expected)
+    assert again.snapshots().count() == len(expected)
     stages = [r["etapa"] for r in again.audit.read().collect()]
     assert stages.count("extract_redshift_ventas") == 3 and stages.count("snapshot") == 2
 
@@ -51,7 +50,7 @@ def test_rerun_of_a_day_gives_the_same_outputs(spark, small_dir, tmp_path):
 def test_merge_twice_changes_nothing(spark, small_dir, tmp_path):
     t = SourceTables(spark, small_dir)
     sales = queries.load_sales_base(t)
-    store = LedgerStore(spark, str(tmp_path / "store"), sales, buckets=8)
+    store = LedgerStore(spark, str(tmp_path / "store"), sales)
     day = F.date_format("registrado_en", "yyyy-MM")
     store.merge(t.pagos_recibidos.where(F.year("registrado_en") < 2024), day)
     once = store.ledger()
@@ -64,7 +63,7 @@ def test_merge_twice_changes_nothing(spark, small_dir, tmp_path):
 
 def test_merges_with_folding_equal_the_ledger(spark, small_dir, tmp_path):
     t = SourceTables(spark, small_dir)
-    store = LedgerStore(spark, str(tmp_path / "store"), queries.load_sales_base(t), buckets=4, fold_after=2)
+    store = LedgerStore(spark, str(tmp_path / "store"), queries.load_sales_base(t), fold_after=2)
     year = F.year("registrado_en").cast("string")
     for limit in (2021, 2022, 2023, 2024, 2025):
         store.merge(t.pagos_recibidos.where(F.year("registrado_en") < limit), year)
@@ -132,7 +131,7 @@ def test_command_line_daily_run(spark, small_dir, tmp_path):
 
     out = str(tmp_path / "cli")
     jobs.main(["daily", "--tables", small_dir, "--out", out, "--as-of", "2026-06-30", "--snapshot"])
-    assert spark.read.parquet(out + "/cobranzas_report").count() == queries.contract_ledger(spark, small_dir).count()
+    assert read_output(spark, out, "ledger").count() == queries.contract_ledger(spark, small_dir).count()
     assert os.path.isdir(out + "/snapshots/snapshot_date=2026-06-30")
 
 
@@ -195,3 +194,57 @@ def test_workbooks_without_required_columns_are_refused_by_name(spark, small_dir
     assert os.listdir(out) == ["audit"]
     books = [r["metricas"] for r in spark.read.parquet(out + "/audit").where("etapa = 'libro_pagos'").collect()]
     assert {m["archivo"].rsplit("/", 1)[1]: m["columnas_faltantes"] for m in books} == {"bueno.xlsx": "", "malo.xlsx": "codigo_proforma,monto_pagado"}
+
+
+@pytest.mark.parametrize("stages", range(1, len(STAGES) + 1))
+def test_stopped_run_leaves_all_earlier_outputs(spark, small_dir, tmp_path, stages):
+    """The second run sees no payments and stops after some stages."""
+    out = str(tmp_path / "out")
+    DailyRun(spark, small_dir, out, as_of="2026-06-29", snapshot=True).run()
+    names = ("sales", "payments", "ledger", "items", "summary", "top")
+    before = {name: read_output(spark, out, name).collect() for name in names}
+    assert len(before["ledger"]) > 0
+    sheet = SourceTables(spark, small_dir).pagos_recibidos.limit(0)
+    stopped = DailyRun(spark, small_dir, out, as_of="2026-06-29", snapshot=True, payments=sheet, project="Ninguno")
+    for stage in list(STAGES)[:stages]:
+        stopped.run_stage(stage)
+    if stages == len(STAGES):
+        stopped.take_snapshot()
+    assert {name: read_output(spark, out, name).collect() for name in names} == before
+    assert stopped.snapshots().count() == len(before["ledger"])
+    stopped.publish()
+    assert read_output(spark, out, "sales").count() == 0
+
+
+def test_resumed_run_redoes_only_what_changed(spark, small_dir, tmp_path):
+    out, sheet = str(tmp_path / "out"), SourceTables(spark, small_dir).pagos_recibidos
+    run = lambda payments, **more: DailyRun(spark, small_dir, out, as_of="2026-06-30", payments=payments, resumable=True, **more)
+    first = run(sheet)
+    first.run_stage("extract_redshift_ventas")
+    second = run(sheet.orderBy("monto_pagado"))
+    assert _same(second.run(), queries.contract_ledger(spark, small_dir))
+    assert list(second.actions.values()) == ["omitida", "ejecutada", "ejecutada", "ejecutada"]
+    once = run(sheet.unionByName(sheet.limit(1)))
+    once.run()
+    assert list(once.actions.values()) == ["omitida", "ejecutada", "ejecutada", "ejecutada"]
+    back = run(sheet)
+    assert _same(back.run(), queries.contract_ledger(spark, small_dir)), "only the last finished run counts"
+    assert back.actions["extract_excel_pagos"] == "ejecutada"
+    other = run(sheet, project="Ninguno")
+    assert other.run().count() == 0 and "omitida" not in other.actions.values()
+
+
+def test_small_batch_writes_only_its_own_contracts(spark, small_dir, tmp_path):
+    t = SourceTables(spark, small_dir)
+    store = LedgerStore(spark, str(tmp_path / "store"), queries.load_sales_base(t))
+    day = F.coalesce(F.to_date("registrado_en").cast("string"), F.lit("sin_fecha"))
+    last = t.pagos_recibidos.agg(F.max(day)).first()[0]
+    days = [r[0] for r in t.pagos_recibidos.select(day).distinct().orderBy(F.desc(day)).limit(4).collect()]
+    store.merge(t.pagos_recibidos.where(~day.isin(days)), day)
+    before = {r["merge"] for r in spark.read.parquet(store.root + "/ledger").select("merge").distinct().collect()}
+    store.merge(t.pagos_recibidos, day)
+    written = spark.read.parquet(store.root + "/ledger").where(~F.col("merge").isin(*before))
+    paid = {r[0] for r in t.pagos_recibidos.where(day.isin(days)).select("codigo_proforma").distinct().collect()}
+    assert last in days and 0 < written.count() < store.ledger().count() / 2
+    assert {r[0] for r in written.select("codigo_proforma").collect()} <= paid
+    assert _same(store.ledger(), queries.contract_ledger(spark, small_dir))
