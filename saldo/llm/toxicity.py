@@ -216,6 +216,17 @@ def _shortest(found: dict[str, int]) -> dict[str, bool]:
     return {t: stem for t, stem in terms.items() if not any(t != s and t.startswith(s) for s in stems)}
 
 
+def _sketch(text: Column, seed: int) -> Column:
+    """The smallest hash of the text's groups of five words."""
+
+    def smallest(words: Column) -> Column:
+        groups = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_min(F.transform(groups, lambda i: F.xxhash64(F.lit(seed), F.slice(words, i, F.lit(5)))))
+
+    # As an array's only element the words are split once, not once for each group.
+    return F.element_at(F.transform(F.array(F.split(text, "\\s+")), smallest), 1)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Model:
     """Learns the lexicon and the weights from the documents that have a label (``toxic``,
     0 or 1).  Without labels of both kinds the lexicon is empty."""
@@ -225,11 +236,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")).join(labelled, "id")
     # Near copies of a text would make all its words tell.  Those that share the smallest hash
     # of all groups of five words count once; two kinds of hash find more of them.
-    words = F.split("text", "\\s+")
-    groups = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
     for seed in range(2):
-        sketch = F.array_min(F.transform(groups, lambda i, seed=seed: F.xxhash64(F.lit(seed), F.slice(words, i, F.lit(5)))))
-        texts = texts.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).drop("sketch")
+        texts = texts.withColumn("sketch", _sketch(F.col("text"), seed)).dropDuplicates(["sketch", "toxic"]).drop("sketch")
     texts = materialize(texts.select("text", "toxic"), "labelled-texts")
     terms = _learn_terms(texts)
     trie = _trie(terms)
