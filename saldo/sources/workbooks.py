@@ -2,7 +2,8 @@
 
 Files are listed and read with Spark's ``binaryFile`` source, and each workbook is
 decoded inside a task with ``mapInPandas``: a workbook cannot be split, so the
-parallelism comes from the number of files.  Only the sheet named ``pagos`` is
+parallelism comes from the number of files.  Its sheet is read row by row and passed on in
+frames of bounded size; only the packed file and its table of shared texts are held.  Only the sheet named ``pagos`` is
 read; its first row is the header.  Files that are not workbooks, or have no such
 sheet, yield no rows and are reported in the per-file counts.
 
@@ -17,8 +18,10 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
 from datetime import datetime, time, timedelta
 from decimal import Decimal, InvalidOperation
+from itertools import chain, islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -31,6 +34,8 @@ from saldo.sources.shipping import ship_package
 from saldo.sources.schemas import SHEET_COLUMNS, SHEET_REQUIRED
 
 SHEET_NAME = "pagos"
+#: Decoded rows that a task passes on together.
+FRAME_ROWS = 10_000
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -124,7 +129,43 @@ def _date_text(raw: str, first_day: datetime) -> str:
     return instant.strftime("%Y-%m-%d" if instant.time() == time() else "%Y-%m-%d %H:%M:%S")
 
 
-def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str | None]] | None:
+def _elements(zf: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Each element of that name, gone from memory once the next one is asked for."""
+    with zf.open(part) as stream:
+        parents: list[ET.Element] = []
+        for event, element in ET.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                if parents:
+                    parents[-1].remove(element)
+
+
+def _cell_text(cell: ET.Element, shared: list[str], date_styles: set[int], first_day: datetime) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return _text_of(inline) if inline is not None else None
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return v.text
+    if kind == "d":
+        return v.text.replace("T", " ").removesuffix("Z").removesuffix(" 00:00:00")
+    if int(cell.get("s", 0)) in date_styles:
+        return _date_text(v.text, first_day)
+    return _number_text(v.text)
+
+
+def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> Iterator[list[str | None]] | None:
     """Rows of one sheet as lists of cell texts (NULL for empty cells), or ``None``
     when the content is not a workbook or has no such sheet."""
     try:
@@ -134,62 +175,42 @@ def decode_sheet(content: bytes, sheet_name: str = SHEET_NAME) -> list[list[str
         return None
     if part is None or part not in zf.namelist():
         return None
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
+    return _sheet_rows(zf, part)
+
+
+def _sheet_rows(zf: zipfile.ZipFile, part: str) -> Iterator[list[str | None]]:
+    shared = [_text_of(si) for si in _elements(zf, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in zf.namelist() else []
     date_styles, first_day = _date_styles(zf), _first_day(zf)
-    sheet = ET.fromstring(zf.read(part))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+    for row in _elements(zf, part, "row"):
         cells: dict[int, str | None] = {}
         next_col = 0
         for c in row.findall("m:c", _NS):
             ref = c.get("r")
             col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
             next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                value = _text_of(is_node) if is_node is not None else None
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                value = v.text
-            elif kind == "d":
-                value = v.text.replace("T", " ").removesuffix("Z").removesuffix(" 00:00:00")
-            elif int(c.get("s", 0)) in date_styles:
-                value = _date_text(v.text, first_day)
-            else:
-                value = _number_text(v.text)
-            cells[col] = value if value != "" else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+            cells[col] = _cell_text(c, shared, date_styles, first_day) or None
+        yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 def _decode_files(batches):
-    """One frame per workbook, so a task holds the rows of one at a time."""
+    """Frames of ``FRAME_ROWS`` rows at most, so a task never holds a whole sheet."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = decode_sheet(bytes(content))
             if rows is None:
                 continue
-            header = [normalise_header(h) if h is not None else None for h in (rows or [[]])[0]]
+            header = [normalise_header(h) if h is not None else None for h in next(rows, [])]
             positions = {name: header.index(name) for name in SHEET_COLUMNS if name in header}
             missing = ",".join(sorted(c for c in SHEET_REQUIRED if c not in positions))
             if not {"tipo_item", "codigo_item"} <= set(positions):  # one tag alone says nothing
                 positions = {name: i for name, i in positions.items() if name not in ("tipo_item", "codigo_item")}
-            out = [{"_archivo": path, "_fila": 1, "_faltan": missing}]
-            for n, values in enumerate(rows[1:], start=2):
-                cells = {name: values[i] for name, i in positions.items() if i < len(values)}
-                out.append({"_archivo": path, "_fila": n} | cells)
-            yield pd.DataFrame(out, columns=RAW_SCHEMA.fieldNames()).astype(object).where(lambda d: d.notna(), None)
+            payments = (
+                {"_archivo": path, "_fila": n} | {name: values[i] for name, i in positions.items() if i < len(values)}
+                for n, values in enumerate(rows, start=2)
+            )
+            decoded = chain([{"_archivo": path, "_fila": 1, "_faltan": missing}], payments)
+            while frame := list(islice(decoded, FRAME_ROWS)):
+                yield pd.DataFrame(frame, columns=RAW_SCHEMA.fieldNames()).astype(object).where(lambda d: d.notna(), None)
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

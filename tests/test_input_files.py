@@ -1,8 +1,12 @@
 """Input files as people write them: date cells, columns in another order, odd times."""
 
+import csv
 import io
+import random
+import tracemalloc
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import payment_date
@@ -31,8 +35,32 @@ def workbook(from_1904: int) -> bytes:
 
 
 def test_date_cells_are_dates():
-    assert decode_sheet(workbook(0)) == [["2024-12-31", "2024-12-31 12:00:00", "2024-12-31", "45657"]]
-    assert decode_sheet(workbook(1))[0][0] == "2029-01-01"
+    assert list(decode_sheet(workbook(0))) == [["2024-12-31", "2024-12-31 12:00:00", "2024-12-31", "45657"]]
+    assert next(decode_sheet(workbook(1)))[0] == "2029-01-01"
+
+
+def peak_memory(rows: int) -> int:
+    """Bytes held at most while a sheet of so many rows, made up for the test, is decoded."""
+    held = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook(0))) as old, zipfile.ZipFile(held, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+        cells = "<row><c><v>7</v></c><c t=\"str\"><v>texto</v></c></row>" * rows
+        new.writestr("xl/worksheets/largo.xml", f"<worksheet {_MAIN}><sheetData>{cells}</sheetData></worksheet>")
+        new.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_R}"><sheets><sheet name="pagos" sheetId="1" r:id="b"/></sheets></workbook>')
+        new.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="b" Target="worksheets/largo.xml"/></Relationships>')
+    content = held.getvalue()
+    del cells, held
+    tracemalloc.start()
+    assert sum(row == ["7", "texto"] for row in decode_sheet(content)) == rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak - len(content)
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    assert peak_memory(40_000) < peak_memory(2_000) + 200_000
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -48,3 +76,40 @@ def test_only_whole_and_possible_texts_are_dates(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     found = frame.select("i", payment_date(F.col("t")).isNotNull()).orderBy("i").collect()
     assert [r[1] for r in found] == [True, True, False, False, False]
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """The texts are made up for the test: line breaks, quotes and commas inside fields, one
+    field longer than several blocks."""
+    rng = random.Random(5)
+    names = ["codigo_proforma", "estado", "documento_cliente", "tipo", "monto_programado", "fecha_vcto", "nombres_cliente", "apellidos_cliente"]
+    odd = lambda: "".join(rng.choice(["a", "é", '"', "\n", "\r\n", ",", " x "]) for _ in range(rng.randrange(1, 12)))
+    rows = [[f"PF{i}", "pendiente", f"{i:08}", odd(), "10.50", "2024-01-31", odd() if i % 3 else "Ana", "Paz"] for i in range(2000)]
+    rows[700][3] = 'largo\n"' * 3000
+    with open(tmp_path / "uno.csv", "w", newline="", encoding="utf-8") as out:
+        csv.writer(out, lineterminator="\n").writerows([names, *rows])
+    with open(tmp_path / "dos.csv", "w", newline="", encoding="utf-8-sig") as out:
+        csv.writer(out, lineterminator="\r\n").writerows([names, ["PX", *rows[0][1:]]])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        tasks = spark.read.text(str(tmp_path / "uno.csv")).rdd.getNumPartitions()
+        found = read_flat_instalments_csv(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 20
+    expected = {r[0]: (r[2], r[3], r[6]) for r in [*rows, ["PX", *rows[0][1:]]]}
+    assert len(found) == len(expected)
+    assert {r.codigo_proforma: (r.documento_cliente, r.tipo, r.nombres_cliente) for r in found} == expected
+
+
+def test_csv_files_with_another_or_no_header_are_refused(spark, tmp_path):
+    names = ["codigo_proforma", "estado", "documento_cliente", "tipo", "monto_programado", "fecha_vcto", "nombres_cliente", "apellidos_cliente"]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n1,2,3,4,5,6,7,8\n")
+    (tmp_path / "b.csv").write_text(",".join(reversed(names)) + "\n1,2,3,4,5,6,7,8\n")
+    with pytest.raises(Exception, match="different headers"):
+        read_flat_instalments_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "a.csv").write_text("estado,tipo\n1,2\n")
+    with pytest.raises(ValueError, match="codigo_proforma"):
+        read_flat_instalments_csv(spark, str(tmp_path / "c"))

@@ -68,7 +68,7 @@ PAGOS_SHEET = (
 def test_decode_sheet_reads_strings_numbers_and_gaps():
     content = _workbook({"otra": '<row r="1"><c r="A1"><v>1</v></c></row>', "pagos": PAGOS_SHEET},
                         ["codigo_proforma", "tipo_item", "PF1", "PF2"])
-    rows = decode_sheet(content)
+    rows = list(decode_sheet(content))
     assert rows[0] == ["codigo_proforma", " Monto_Pagado", "tipo_item"]
     assert rows[1] == ["PF1", "1250.5", " estacionamiento "]
     assert rows[2] == ["PF2", None, None]
