@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,36 @@ from pyspark.sql import functions as F
 _SCATTER_PREFIX = "\u0000"
 
 
+#: A key is hot if it holds at least this share of the rows.
+HOT_SHARE = 0.01
+#: Partitions over which the rows of a hot key are dealt.
+SALTS = 16
+
+
+def hot_keys(df: DataFrame, **keys: Column) -> dict[str, list]:
+    """For each of ``keys``, its values that hold ``HOT_SHARE`` of the rows or more.
+
+    Frequent-items sketches find them in one pass that shuffles nothing but the sketches; at
+    most a few hundred values are returned, at any size of the table."""
+    most, tracked = int(1 / HOT_SHARE) + 2, int(60 / HOT_SHARE)  # NULL may be one of the items
+    named = df.select(*[key.alias(name) for name, key in keys.items()])
+    top = named.agg(F.count(F.lit(1)).alias("_n"), *[F.expr(f"approx_top_k(`{name}`, {most}, {tracked})").alias(name) for name in keys]).first()
+    return {name: [x["item"] for x in top[name] or () if x["item"] is not None and x["count"] >= HOT_SHARE * top["_n"]] for name in keys}
+
+
+def copied_for_hot_keys(right: DataFrame, key: str, hot: Collection) -> DataFrame:
+    """``right`` with a column ``_salt``: rows of hot keys once for each salt, others once."""
+    salts = F.when(F.col(key).isin(*hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return right.withColumn("_salt", F.explode(salts))
+
+
 def left_join_scattered(
     left: DataFrame,
     left_key: str,
     right: DataFrame,
     right_key: str,
     scatter_by: str | Column,
-    salts: int = 1,
+    hot: Collection = (),
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key``.
 
@@ -29,16 +54,15 @@ def left_join_scattered(
     executor loss sees the same keys.  Repeated right-hand keys
     multiply rows exactly as a plain left join does.
 
-    With ``salts`` above 1 the rows of every key are dealt over that many partitions and
-    the right side is repeated for each: for a large left side with hot keys and a much
-    smaller right side.
+    Rows of the keys in ``hot`` (see :func:`hot_keys`) are dealt over several partitions, and
+    only their matches on the right side are repeated for each.
     """
     spread = left[scatter_by] if isinstance(scatter_by, str) else scatter_by
     # Compared as text, so that the stand-in also fits numeric keys.
     scattered = F.coalesce(left[left_key].cast("string"), F.concat(F.lit(_SCATTER_PREFIX), spread.cast("string")))
-    if salts == 1:
+    if not hot:
         return left.join(right, (scattered == right[right_key].cast("string")) & left[left_key].isNotNull(), "left")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salt = F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")
+    right = copied_for_hot_keys(right, right_key, hot)
+    salt = F.when(left[left_key].isin(*hot), F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).otherwise(0)
     cond = (scattered == right[right_key].cast("string")) & (salt == right["_salt"]) & left[left_key].isNotNull()
     return left.join(right, cond, "left").drop("_salt")

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from saldo.functions.labels import ITEM_TYPES
 from saldo.functions.money import MONEY
 from saldo.functions.text import is_blank
-from saldo.operators.joins import left_join_scattered
+from saldo.operators.joins import hot_keys, left_join_scattered
 from saldo.operators.ledger import sale_items
 from saldo.operators.payments import PAYMENT_COLUMNS, item_level_payments
 from saldo.operators.sales import reservations
 
 
-# A bulk buyer's contract may hold a large share of all payments: its rows are dealt over
-# this many partitions when payments meet the contracts.
-PAYMENT_SALTS = 16
-
-
 def row_hash(df: DataFrame):
     """Deterministic per-row value that scatters NULL and hot join keys."""
     return F.xxhash64(*[F.col(c) for c in df.columns])
@@ -44,7 +39,8 @@ def unmatched_payments(pagos: DataFrame, procesos: DataFrame, sales: DataFrame)
     ``sin_codigo`` (NULL or blank), ``desconocido`` (unknown to the warehouse,
     exact text) or ``fuera_de_alcance`` (a known contract outside the sales base)."""
     catalog = contract_catalog(procesos, sales)
-    df = left_join_scattered(pagos, "codigo_proforma", catalog, "_k_codigo", row_hash(pagos), PAYMENT_SALTS)
+    hot = hot_keys(pagos, code=F.col("codigo_proforma"))["code"]
+    df = left_join_scattered(pagos, "codigo_proforma", catalog, "_k_codigo", row_hash(pagos), hot)
     df = df.where(~F.coalesce(F.col("_in_scope"), F.lit(False)))
     motivo = (
         F.when(is_blank("codigo_proforma"), F.lit("sin_codigo"))
@@ -65,7 +61,8 @@ def item_payment_mismatches(pagos: DataFrame, sales: DataFrame) -> DataFrame:
         F.collect_set(F.struct(F.col("tipo_item").alias("t"), F.col("codigo_item").alias("c"))).alias("_items")
     )
     tagged = item_level_payments(pagos)
-    df = left_join_scattered(tagged, "codigo_proforma", per_contract, "_i_codigo", row_hash(pagos), PAYMENT_SALTS)
+    hot = hot_keys(tagged, code=F.col("codigo_proforma"))["code"]
+    df = left_join_scattered(tagged, "codigo_proforma", per_contract, "_i_codigo", row_hash(pagos), hot)
     matched = F.coalesce(
         F.array_contains(F.col("_items"), F.struct(F.col("tipo_norm").alias("t"), F.col("codigo_norm").alias("c"))),
         F.lit(False),
