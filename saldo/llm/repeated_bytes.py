@@ -7,8 +7,10 @@ another text or the same one.  The suffixes of a whole corpus are never sorted t
    hash (the first such).  Equal strings have equal anchors at the same place, so strings
    need to be compared only if their anchors are equal.  Neighbouring strings with one
    anchor form a stretch of text.
-2. Equal stretches are counted.  Those that occur twice are repeated as a whole, and only
-   different stretches with one anchor need their text looked at.
+2. Equal stretches are counted.  Those that occur twice are repeated as a whole.  Two
+   different stretches can share a string only if they also agree on the ``SIDE`` bytes before
+   their anchors or on those after: a string has so many on one side at least.  Stretches that
+   agree with no other on either side are done.
 3. Those are dealt out by anchor, and the suffixes of some megabytes of them at a time are
    sorted in two stages: directly where a byte is not greater than the next, and the rest
    induced from these, one scan for each first byte.  A string is repeated if it shares
@@ -32,6 +34,7 @@ from saldo.workspace import materialize
 
 LENGTH = 400
 GRAM = 32
+SIDE = (LENGTH - GRAM) // 2
 CROWD = 10_000
 #: Text that is sorted together, on average.
 BLOCK_BYTES = 4 << 20
@@ -57,7 +60,8 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(batches):
-    """The stretches of each text: anchor, first and last start, and a hash of their bytes."""
+    """The stretches of each text: anchor, first and last start, a hash of their bytes, and
+    one of the anchor with each side that the stretch holds in full."""
     for batch, data, offsets in arrays.text_slices(batches, "text"):
         if len(data) < LENGTH:
             continue
@@ -74,6 +78,10 @@ def _stretches(batches):
         last = at[np.append(np.flatnonzero(new)[1:], len(at)) - 1]
         digest = arrays.span_hashes(data, first, last + LENGTH)
         begin = offsets[row[first]]
+        middle = anchor[first]
+        has_left, has_right = middle - SIDE >= first, middle + GRAM + SIDE <= last + LENGTH
+        left = arrays.span_hashes(data, np.where(has_left, middle - SIDE, middle), middle + GRAM)
+        right = arrays.span_hashes(data, middle, np.where(has_right, middle + GRAM + SIDE, middle + GRAM)) ^ np.uint64(1)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(grams[anchor[first]].view(np.int64)),
@@ -81,12 +89,14 @@ def _stretches(batches):
                 batch.column("doc").take(pa.array(row[first])),
                 pa.array((first - begin).astype(np.int32)),
                 pa.array((last - begin).astype(np.int32)),
+                pa.array(left.view(np.int64), mask=~has_left),
+                pa.array(right.view(np.int64), mask=~has_right),
             ],
-            names=["anchor", "digest", "doc", "first", "last"],
+            names=["anchor", "digest", "doc", "first", "last", "left", "right"],
         )
 
 
-_STRETCH = "anchor long, digest long, doc long, first int, last int"
+_STRETCH = "anchor long, digest long, doc long, first int, last int, left long, right long"
 
 
 class _Text:
@@ -232,11 +242,14 @@ def _repeated(texts: DataFrame) -> DataFrame:
     """``doc`` (a hash of the text), ``first`` and ``last``: runs of starts of repeated
     strings, in all texts together."""
     stretches = materialize(texts.mapInArrow(_stretches, _STRETCH), "stretches")
-    kinds = stretches.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at"))
+    kinds = stretches.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first", "last", "left", "right")).alias("at"))
     kinds = materialize(kinds, "stretch-kinds")
     whole = stretches.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select("doc", "first", "last")
-    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(anchors, "anchor").select("at.*", "anchor", (F.col("kinds") > CROWD).alias("crowded"))
+    sides = kinds.select("anchor", "digest", "at.doc", "at.first", "at.last", F.explode(F.array("at.left", "at.right")).alias("side")).where("side is not null")
+    agreed = sides.groupBy("side").agg(F.count("*").alias("kinds")).where("kinds > 1").select("side")
+    agreeing = materialize(sides.join(agreed, "side", "left_semi").drop("side").distinct(), "agreeing-stretches")
+    anchors = agreeing.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    wanted = agreeing.join(anchors, "anchor").select("doc", "first", "last", "anchor", (F.col("kinds") > CROWD).alias("crowded"))
     wanted = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "crowded", "first", "last")).alias("wanted")), "wanted")
     parts = texts.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(_cut, "anchor long, crowded boolean, doc long, first int, part binary")
     parts = materialize(parts, "stretch-texts")  # copies of a text give the same rows
