@@ -10,7 +10,9 @@ exact inner product.
 While a wider window still finds nearer vectors for a query, its window is doubled.  A
 query with a tight neighbourhood is done after two rounds; one that is about as far from
 everything as random vectors are, for which no index helps, may see the whole curve in the
-end.  Work per query block is a matrix product, and no task holds more than one block.
+end.  Work per query block is a matrix product, and no task holds more than one block.  A query
+takes the score of its worst find so far along, and a block returns only what beats it, so
+wider windows add few rows.
 
 Nearness is the inner product in double precision; ties go to the smaller id.  Vectors that
 are null, zero, of another length than most, or have null or non-finite components take no
@@ -91,7 +93,8 @@ def _with_numbers(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def _visit(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best vectors of one block for each query that visits it."""
+    """The ``k`` best vectors of one block for each query that visits it, if they reach the
+    query's ``floor``."""
     out = {"query": [], "key": [], "score": []}
     if len(queries) and len(block):
         keys, first = np.unique(block.column("key").to_numpy(), return_index=True)  # a block may hold the ends of two curves
@@ -102,7 +105,8 @@ def _visit(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
             scores = _matrix(part) @ vectors.T
             # equal scores at the edge all stay, as ids decide between them later
             edge = np.partition(scores, -min(k, len(keys)), axis=1)[:, [-min(k, len(keys))]]
-            row, at = np.nonzero(scores >= edge - 1e-12)
+            floor = queries.column("floor").to_numpy()[first : first + 2048, None]
+            row, at = np.nonzero(scores >= np.maximum(edge, floor) - 1e-12)
             out["query"].append(asked[first : first + 2048][row])
             out["key"].append(keys[at])
             out["score"].append(scores[row, at])
@@ -139,13 +143,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str =
     asked = materialize(
         asked.join(heads.select("key", "hash", F.col("vector").alias("same")), "hash").where(F.col("vector") == F.col("same")).select("query", "key", "vector"), "queries"
     )
-    found, open_queries, inner, width = None, asked, -1, 1
+    anything = F.lit(float("-inf"))
+    found, open_queries, inner, width = None, asked.withColumn("floor", anything), -1, 1
     while True:
         visits = (
             open_queries.join(places, "key")
-            .select("query", "vector", "low", "high", F.col("block").alias("home"), F.explode(F.sequence(F.greatest("low", F.col("block") - width), F.least("high", F.col("block") + width))).alias("block"))
+            .select("query", "vector", "floor", "low", "high", F.col("block").alias("home"), F.explode(F.sequence(F.greatest("low", F.col("block") - width), F.least("high", F.col("block") + width))).alias("block"))
             .where(F.abs(F.col("block") - F.col("home")) > inner)
-            .select("query", "vector", "block")
+            .select("query", "vector", "floor", "block")
         )
         new = visits.groupBy("block").cogroup(numbered.select("key", "vector", "block").groupBy("block")).applyInArrow(
             lambda q, b: _visit(q, b, k + 1), "query long, key long, score double"
@@ -155,6 +160,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str =
         if found is not None:
             better = best.join(found, ["query", "key"], "left_anti").select("query").distinct()
             open_queries = open_queries.join(better, "query", "left_semi")
+        floors = best.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).otherwise(anything).alias("floor"))
+        open_queries = open_queries.drop("floor").join(floors, "query")
         found, inner, width = best, width, 2 * width
         open_queries = materialize(open_queries, "open-queries")
         if inner >= blocks or open_queries.isEmpty():
