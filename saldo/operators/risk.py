@@ -1,13 +1,16 @@
-"""Default-risk scores: the probability that a contract is in serious arrears.
-
-Label: the contract has an open instalment more than ``serious_days`` past due at the
-as-of date.  Features come from the contract ledger, the payments sheet and the
-client payment list only (share paid, debt, price, number of payments, days since the last
-payment, age of the deed, add-on flags, share of reversals, amount the client paid), never from the instalments, so the score
-describes payment behaviour.  A logistic regression (Spark ML, trained by distributed
-gradient aggregation) is fitted on a deterministic 80 % of the contracts, chosen by a
-hash of the contract code; the other 20 % are held out to measure it.  Scores are
-the fitted coefficients applied as column expressions.
+"""Default-risk scores: the probability that a contract falls into serious arrears.
+
+The model looks ahead.  It learns from what was known ``AHEAD_DAYS`` days before the as-of
+date: the label is whether an instalment that came due after that day is still open and more
+than ``serious_days`` past due now.  The fitted model is then applied to what is known today.
+
+Features come from the contract ledger, the payments sheet and the client payment list, each
+as of the day in question (share paid, debt, price, number of payments, days since the last
+payment, age of the deed, add-on flags, share of reversals, amount the client paid), never
+from the instalments.  A logistic regression (Spark ML, trained by distributed gradient
+aggregation) is fitted on a deterministic 80 % of the contracts signed by then, chosen by a
+hash of the contract code; the other 20 % are held out to measure it.  Scores are the fitted
+coefficients applied as column expressions.
 """
 
 from __future__ import annotations
@@ -17,12 +20,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import as_date
+from saldo.functions.dates import as_date, payment_date
 from saldo.functions.labels import OPEN_INSTALMENT_STATES
-from saldo.operators.payments import contract_level_payments
+from saldo.operators.ledger import contract_ledger
+from saldo.operators.payments import contract_level_payments, paid_by_contract
+from saldo.operators.sales import SALES_BASE_COLUMNS
 from saldo.workspace import materialize
 
 SERIOUS_DAYS = 90
+AHEAD_DAYS = 270
 HOLDOUT_PERCENT = 20
 FEATURES = (
     "avance_pct",
@@ -79,11 +85,19 @@ def contract_features(ledger: DataFrame, pagos: DataFrame, pagos_cliente: DataFr
     )
 
 
-def serious_arrears(cuotas: DataFrame, unidades: DataFrame, as_of: _dt.date, serious_days: int = SERIOUS_DAYS) -> DataFrame:
-    """Contracts with an open instalment more than ``serious_days`` past due."""
+def features_on(ledger: DataFrame, pagos: DataFrame, pagos_cliente: DataFrame, day: _dt.date) -> DataFrame:
+    """The features as they stood on an earlier ``day``, for the contracts signed before it."""
+    pagos = pagos.where(payment_date("fecha_pago") < F.lit(day))
+    sales = ledger.where(F.col("fecha_minuta") < F.lit(day)).select(*SALES_BASE_COLUMNS)
+    return contract_features(contract_ledger(sales, paid_by_contract(pagos)), pagos, pagos_cliente.where(F.col("fecha_pago") < F.lit(day)), day)
+
+
+def serious_arrears(cuotas: DataFrame, unidades: DataFrame, since: _dt.date, as_of: _dt.date, serious_days: int = SERIOUS_DAYS) -> DataFrame:
+    """Contracts with an open instalment that came due from ``since`` on and is more than
+    ``serious_days`` past due."""
     limit = as_of - _dt.timedelta(days=serious_days)
     late_units = (
-        cuotas.where(F.col("estado").isin(*OPEN_INSTALMENT_STATES) & (F.col("fecha_vcto") < F.lit(limit)))
+        cuotas.where(F.col("estado").isin(*OPEN_INSTALMENT_STATES) & (F.col("fecha_vcto") >= F.lit(since)) & (F.col("fecha_vcto") < F.lit(limit)))
         .select("unidad_id")
         .distinct()
     )
@@ -99,18 +113,21 @@ def default_risk_scores(
     pagos_cliente: DataFrame,
     as_of: _dt.date | str | None = None,
     holdout_percent: int = HOLDOUT_PERCENT,
+    ahead_days: int = AHEAD_DAYS,
 ) -> DataFrame:
-    """Per contract: ``riesgo`` (probability of serious arrears), ``mora_grave`` (the
-    observed label), ``conjunto`` (``entrenamiento`` or ``prueba``) and the features."""
+    """Per contract: ``riesgo`` (probability of falling into serious arrears from today on),
+    ``riesgo_previo`` (what the model says for ``ahead_days`` ago), ``mora_grave`` (what came of
+    it), ``conjunto`` (``entrenamiento`` or ``prueba``) and today's features.  Contracts signed
+    since have only the first and the last."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     as_of = as_date(as_of)
-    features = contract_features(ledger, pagos, pagos_cliente, as_of)
-    late = serious_arrears(cuotas, unidades, as_of).withColumn("_late", F.lit(1))
+    earlier = as_of - _dt.timedelta(days=ahead_days)
+    late = serious_arrears(cuotas, unidades, earlier, as_of).withColumn("_late", F.lit(1))
     data = materialize(
-        features.join(late, "codigo_proforma", "left")
+        features_on(ledger, pagos, pagos_cliente, earlier).join(late, "codigo_proforma", "left")
         .withColumn("mora_grave", F.coalesce(F.col("_late"), F.lit(0)).cast("int"))
         .drop("_late")
         .withColumn("label", F.col("mora_grave").cast("double"))
@@ -138,14 +155,16 @@ def default_risk_scores(
         if std > 0 and coef != 0:
             linear = linear + F.lit(float(coef)) * (F.col(name) - F.lit(float(mean))) / F.lit(float(std))
     riesgo = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
-    return data.select("codigo_proforma", riesgo.alias("riesgo"), "mora_grave", "conjunto", *FEATURES)
+    known = data.select("codigo_proforma", riesgo.alias("riesgo_previo"), "mora_grave", "conjunto")
+    today = contract_features(ledger, pagos, pagos_cliente, as_of).withColumn("riesgo", riesgo)
+    return today.join(known, "codigo_proforma", "left").select("codigo_proforma", "riesgo", "riesgo_previo", "mora_grave", "conjunto", *FEATURES)
 
 
 def holdout_auc(scores: DataFrame) -> float:
-    """Area under the ROC curve of ``riesgo`` on the held-out contracts."""
+    """Area under the ROC curve of ``riesgo_previo`` on the held-out contracts."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     held = scores.where(F.col("conjunto") == "prueba").select(
-        F.col("riesgo").alias("rawPrediction"), F.col("mora_grave").cast("double").alias("label")
+        F.col("riesgo_previo").alias("rawPrediction"), F.col("mora_grave").cast("double").alias("label")
     )
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(held)
