@@ -7,9 +7,10 @@ import struct
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 
-from saldo.llm import queries
+from saldo.llm import queries, repeated_bytes
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -63,3 +64,36 @@ def test_phrases_are_ranked_in_each_language(spark, small_dir):
     for a, b in zip(rows, rows[1:]):
         if a.lang == b.lang:
             assert b.rank == a.rank + 1 and (-a.score, -a.a, a.phrase) < (-b.score, -b.a, b.phrase)
+
+
+def test_repeated_passages_equal_a_count_of_all_strings(spark, small_dir, texts):
+    size = repeated_bytes.LENGTH
+    data = {doc: text.encode() for doc, text in texts.items()}
+    strings = Counter(hash(b[i : i + size]) for b in data.values() for i in range(len(b) - size + 1))
+    expected = {}
+    for doc, b in data.items():
+        gone = bytearray(len(b))
+        for i in range(len(b) - size + 1):
+            if strings[hash(b[i : i + size])] > 1:
+                gone[i : i + size] = b"\x01" * size
+        kept = bytes(x for x, out in zip(b, gone, strict=True) if not out)
+        spans = len([run for run in bytes(gone).split(b"\x00") if run])
+        expected[doc] = (len(b), sum(gone), spans, digest(kept))
+    found = queries.repeated_passages(spark, small_dir).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == expected
+
+
+def test_nearest_vectors_are_those_of_all_pairs(spark, small_dir):
+    rows = {r.vec_id: np.array(r.embedding, float) for r in queries.table(spark, small_dir, "embeddings").collect()}
+    ids = np.array(sorted(rows))
+    scores = np.stack([rows[i] for i in ids])
+    scores = scores @ scores.T
+    found = queries.nearest_vectors(spark, small_dir).collect()
+    by_query = {q: {r.vec_id: r.score for r in found if r.query_id == q} for q in ids[ids % 20 == 0].tolist()}
+    hits = 0
+    for at in np.flatnonzero(ids % 20 == 0):
+        order = [i for i in np.lexsort((ids, -scores[at])) if i != at][:20]
+        got = by_query[int(ids[at])]
+        hits += len(got.keys() & set(ids[order].tolist())) / len(order)
+        assert all(abs(score - rows[int(ids[at])] @ rows[i]) < 1e-9 for i, score in got.items())
+    assert hits / len(by_query) >= 0.9
