@@ -10,18 +10,17 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import as_date, payment_date, utc_date
-from saldo.functions.labels import priority_bucket
-from saldo.functions.money import MONEY, outstanding_debt, paid_ratio, sum_money, zero
-from saldo.operators.ledger import LEDGER_COLUMNS, contract_ledger
+from saldo.functions.money import MONEY, sum_money, zero
+from saldo.operators.ledger import LEDGER_COLUMNS, contract_ledger, derive_contract_debt
 from saldo.operators.payments import contract_level_payments, paid_by_contract
 from saldo.operators.sales import SALES_BASE_COLUMNS, sales_base
 from saldo.sources import sinks
 from saldo.sources.tables import SourceTables
-from saldo.workspace import new_work_dir
+from saldo.workspace import materialize, new_work_dir
 
 DEFAULT_DAY = _dt.date(2026, 6, 30)
 
@@ -47,63 +46,49 @@ def _keyed_contract_payments(pagos: DataFrame) -> DataFrame:
     )
 
 
-def paid_by_contract_per_day(pagos: DataFrame, days: list[_dt.date]) -> DataFrame:
-    """Contract-level paid totals as known at the end of each day in ``days``.
+def paid_by_contract_until(pagos: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Contract-level paid totals as they grew: a row per contract whose array ``pagado`` has
+    the totals at the end of each of ``days`` on which they were others than before.
 
-    Each payment is assigned to the first requested day on or after its keying
-    day; totals per (contract, that day) are then carried to every later day, and
-    summed.  Rows per contract stay bounded by the number of days.
+    Each payment is assigned to the first requested day on or after its keying day, and
+    what each contract has on these days is added up in their order.
     """
-    days = sorted(set(days))
-    day_list = F.array(*[F.lit(d) for d in days])
+    day_list = F.array(*[F.lit(d) for d in sorted(set(days))])
     keyed = _keyed_contract_payments(pagos).withColumn(
-        "_first_day", F.try_element_at(F.filter(day_list, lambda d: d >= F.col("_keyed_on")), F.lit(1))
+        "_day", F.try_element_at(F.filter(day_list, lambda d: d >= F.col("_keyed_on")), F.lit(1))
     )
-    per_first_day = (
-        keyed.where(F.col("_first_day").isNotNull())
-        .groupBy("codigo_proforma", "_first_day")
+    per_day = (
+        keyed.where(F.col("_day").isNotNull())
+        .groupBy("codigo_proforma", "_day")
         .agg(
             F.sum("monto_pagado").alias("_total"),
             F.count("monto_pagado").alias("_n"),
             F.max(payment_date("fecha_pago")).alias("_last"),
         )
     )
-    carried = per_first_day.select(
-        "codigo_proforma",
-        F.explode(F.filter(day_list, lambda d: d >= F.col("_first_day"))).alias("snapshot_date"),
-        "_total",
-        "_n",
-        "_last",
-    )
-    return carried.groupBy("codigo_proforma", "snapshot_date").agg(
-        sum_money("_total").alias("total_pagado"),
-        F.sum("_n").cast("bigint").alias("n_pagos"),
-        F.max("_last").alias("fecha_ultimo_pago"),
+    until = Window.partitionBy("codigo_proforma").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = F.struct(
+        F.col("_day").alias("dia"),
+        F.coalesce(F.sum("_total").over(until), F.lit(0)).cast(MONEY).alias("total_pagado"),
+        F.sum("_n").over(until).cast("bigint").alias("n_pagos"),
+        F.max("_last").over(until).alias("fecha_ultimo_pago"),
     )
+    known = per_day.select("codigo_proforma", totals.alias("_known"))
+    return known.groupBy("codigo_proforma").agg(F.sort_array(F.collect_list("_known")).alias("pagado"))
 
 
-def ledgers_per_day(sales: DataFrame, pagos: DataFrame, days: list[_dt.date]) -> DataFrame:
-    """The contract ledger of each day, with a ``snapshot_date`` column."""
-    days = sorted(set(days))
-    paid = paid_by_contract_per_day(pagos, days).withColumnRenamed("codigo_proforma", "_p_codigo").withColumnRenamed(
-        "snapshot_date", "_p_day"
-    )
-    per_day = sales.withColumn("snapshot_date", F.explode(F.array(*[F.lit(d) for d in days])))
-    cond = (per_day["codigo_proforma"] == paid["_p_codigo"]) & (per_day["snapshot_date"] == paid["_p_day"])
-    df = per_day.join(paid, cond, "left").withColumns(
-        {
-            "total_pagado": F.coalesce("total_pagado", zero()).cast(MONEY),
-            "n_pagos": F.coalesce("n_pagos", F.lit(0)).cast("bigint"),
-        }
-    )
-    df = df.withColumn("deuda_pendiente", outstanding_debt("precio_total_venta", "total_pagado"))
-    df = df.withColumns(
+def ledger_on(sales: DataFrame, day: _dt.date) -> DataFrame:
+    """The contract ledger at the end of ``day``, from sales with the array ``pagado`` of
+    :func:`paid_by_contract_until`."""
+    known = F.try_element_at(F.filter("pagado", lambda p: p["dia"] <= F.lit(day)), F.lit(-1))
+    df = sales.withColumn("_known", known).withColumns(
         {
-            "avance_pct": paid_ratio("total_pagado", "precio_total_venta"),
-            "prioridad": priority_bucket("deuda_pendiente"),
+            "total_pagado": F.coalesce("_known.total_pagado", zero()).cast(MONEY),
+            "n_pagos": F.coalesce("_known.n_pagos", F.lit(0)).cast("bigint"),
+            "fecha_ultimo_pago": F.col("_known.fecha_ultimo_pago"),
         }
     )
-    return df.select(*LEDGER_COLUMNS, "snapshot_date")
+    return derive_contract_debt(df).select(*LEDGER_COLUMNS)
 
 
 def procesos_as_of(procesos: DataFrame, cambios: DataFrame, day: _dt.date) -> DataFrame:
@@ -163,13 +148,14 @@ def day_over_day_changes(tables: SourceTables, day: _dt.date | str = DEFAULT_DAY
 
 def store_ledger_snapshots(sales: DataFrame, pagos: DataFrame, days: list[_dt.date], root: str) -> DataFrame:
     """Write the ledger of each day as its own ``snapshot_date`` partition, replacing only
-    the days written, and return the stored table.  Rows are gathered by day first, large
-    days over several tasks, so that a day has few files."""
-    ledgers = ledgers_per_day(sales, pagos, days)
-    ledgers.hint("rebalance", "snapshot_date").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("snapshot_date").parquet(root)
-    return sinks.read_snapshots(sales.sparkSession, root, ledgers.schema)
+    the days written, and return the stored table.  Sales meet their payments once for all
+    days, so that only the days' ledgers themselves grow with the number of days."""
+    paid = paid_by_contract_until(pagos, days)
+    joined = materialize(sales.join(paid, "codigo_proforma", "left"), "sales-with-payments")
+    for day in sorted(set(days)):
+        sinks.write_snapshot(ledger_on(joined, day), root, day)
+    schema = ledger_on(joined, days[0]).withColumn("snapshot_date", F.lit(days[0])).schema
+    return sinks.read_snapshots(sales.sparkSession, root, schema)
 
 
 def history_from_snapshots(snapshots: DataFrame, days: list[_dt.date]) -> DataFrame:

@@ -4,6 +4,9 @@ filters and column pruning reaching the Parquet scans."""
 import pytest
 
 from saldo import queries
+from saldo.operators.ledger import contract_ledger
+from saldo.operators.payments import paid_by_contract
+from tests.compare import norm_rows
 
 LEDGER_QUERIES = [
     "sales_base",
@@ -81,3 +84,20 @@ def test_history_lists_its_days_when_there_are_no_sales(spark, small_dir, tmp_pa
     stored = history.store_ledger_snapshots(sales, pagos, days, str(tmp_path / "ledgers"))
     rows = history.history_from_snapshots(stored, days).orderBy("snapshot_date").collect()
     assert [tuple(r) for r in rows] == [(d, 0, 0, 0, 0) for d in days]
+
+
+def test_snapshots_of_many_days_shuffle_sales_once(spark, small_dir):
+    """A day's ledger comes from sales that have met their payments, without another shuffle."""
+    from datetime import date
+
+    from saldo.plans import history
+    from saldo.workspace import materialize
+
+    tables = queries._tables(spark, small_dir)
+    sales, day = queries.sales_base(spark, small_dir), date(2025, 6, 30)
+    paid = history.paid_by_contract_until(tables.pagos_recibidos, [date(2025, 1, 31), day, date(2025, 7, 31)])
+    got = history.ledger_on(materialize(sales.join(paid, "codigo_proforma", "left"), "joined"), day)
+    keyed = tables.pagos_recibidos.where("to_date(registrado_en) <= '2025-06-30'")
+    expected = contract_ledger(sales, paid_by_contract(keyed))
+    assert norm_rows(map(tuple, got.collect())) == norm_rows(map(tuple, expected.collect()))
+    assert "Exchange" not in _plan(got) and "Generate" not in _plan(got)
