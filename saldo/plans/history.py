@@ -324,7 +324,8 @@ def incremental_ledger_merge(
     each merge offers every batch keyed before its limit (``None``: all), so batches
     merged earlier are offered again and skipped.  Returns the stored ledger."""
     sales, pagos = _load(spark, tables_dir)
-    store = LedgerStore(spark, new_work_dir(spark, "ledger-store"), sales)
+    # Every merge joins the sales, so they are computed once.
+    store = LedgerStore(spark, new_work_dir(spark, "ledger-store"), materialize(sales, "sales"))
     batch_day = F.coalesce(utc_date("registrado_en").cast("string"), F.lit("sin_fecha"))
     for limit in offer_limits:
         offered = pagos if limit is None else pagos.where(utc_date("registrado_en") < F.lit(as_date(limit)))

@@ -101,3 +101,20 @@ def test_snapshots_of_many_days_shuffle_sales_once(spark, small_dir):
     expected = contract_ledger(sales, paid_by_contract(keyed))
     assert norm_rows(map(tuple, got.collect())) == norm_rows(map(tuple, expected.collect()))
     assert "Exchange" not in _plan(got) and "Generate" not in _plan(got)
+
+
+def test_merges_share_a_written_sales_base(spark, small_dir, monkeypatch):
+    """Each merge joins the sales; their own joins are done once, before the first."""
+    from saldo.plans import history
+
+    given = []
+
+    class Store(history.LedgerStore):
+        def __init__(self, spark, root, sales):
+            given.append(sales)
+            super().__init__(spark, root, sales)
+
+    monkeypatch.setattr(history, "LedgerStore", Store)
+    merged = history.incremental_ledger_merge(spark, small_dir)
+    assert "Join" not in _plan(given[0])
+    assert norm_rows(map(tuple, merged.collect())) == norm_rows(map(tuple, queries.contract_ledger(spark, small_dir).collect()))
