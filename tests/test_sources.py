@@ -7,6 +7,7 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldo.operators.payments import MissingColumnsError, conform_payment_sheet
 from saldo.sources import sinks
@@ -130,3 +131,13 @@ def test_snapshot_day_is_replaced_even_when_empty(spark, tmp_path):
     got = sinks.read_snapshots(spark, root).collect()
     assert [(r["k"], r["snapshot_date"]) for r in got] == [("a", dt.date(2024, 1, 1))]
     assert os.path.isdir(root)
+
+
+def test_written_tables_are_packed_well(spark, tmp_path):
+    """The rows are made up for the test."""
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("referencia"))
+    rows.write.parquet(str(tmp_path / "plain"))
+    sinks.write_parquet(rows, str(tmp_path / "packed"))
+    plain, packed = (sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) for name in ("plain", "packed"))
+    assert packed < 0.7 * plain
+    assert spark.read.parquet(str(tmp_path / "packed")).exceptAll(rows).isEmpty()
