@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.sources.sinks import write_parquet
+
 DEFAULT_FULL_EVERY = 50
 
 
@@ -49,12 +51,12 @@ class Changelog:
                 cond = [current[k].eqNullSafe(rows[k]) for k in self.keys]
                 untouched = current.join(rows.select(*self.keys), cond, "left_anti")
                 full = untouched.select(*rows.columns).unionByName(rows)
-                full.write.mode("overwrite").parquet(self.batch_path(batch_id))
+                write_parquet(full, self.batch_path(batch_id))
                 spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
                     self._full_marker_path()
                 )
                 return
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        write_parquet(rows, self.batch_path(batch_id))
 
     def _log(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         try:

@@ -12,6 +12,7 @@ from saldo import queries
 from saldo.operators.payments import MissingColumnsError
 from saldo.plans.daily_run import STAGES, DailyRun, read_output
 from saldo.plans.history import LedgerStore, ledger_history
+from saldo.sources.schemas import PAGOS_RECIBIDOS
 from saldo.sources.tables import SourceTables
 from saldo.streaming import payments as sp
 from tests.compare import norm_rows
@@ -111,6 +112,29 @@ def test_streaming_ledger_with_full_batches(spark, small_dir, tmp_path, full_eve
     assert _same(sp.read_contract_ledger(spark, ledger_dir), queries.contract_ledger(spark, small_dir))
 
 
+def test_streaming_ledger_shuffles_only_the_totals_of_a_batch(spark, tmp_path, monkeypatch):
+    """Contracts and payments are made up for the test."""
+    code, plans = F.concat(F.lit("PF"), F.col("id") % 100).alias("codigo_proforma"), []
+    spark.range(100).select(code).write.parquet(str(tmp_path / "sales"))
+    values = {"codigo_proforma": code, "monto_pagado": F.lit(1), "registrado_en": F.timestamp_seconds("id")}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PAGOS_RECIBIDOS]
+    _stream_source(spark, spark.range(1000).select(*columns), str(tmp_path / "src"), 3)
+
+    def ledger(sales, paid):
+        plans.append(sales._jdf.queryExecution().executedPlan().toString())
+        return sales
+
+    monkeypatch.setattr(sp, "contract_ledger", ledger)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream, sales = sp.payment_stream(spark, str(tmp_path / "src")), spark.read.parquet(str(tmp_path / "sales"))
+        sp.start_contract_ledger(stream, sales, str(tmp_path / "ledger"), str(tmp_path / "chk")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The first batch is planned before the sales are dealt out.
+    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans[2:]] == [1, 1]
+
+
 def test_streaming_dedup_keeps_case_and_space_variants(spark, tmp_path):
     from saldo.sources.schemas import PAGOS_RECIBIDOS
 
