@@ -150,6 +150,21 @@ def test_streaming_dedup_keeps_case_and_space_variants(spark, tmp_path):
     assert sorted(r["codigo_proforma"] for r in sp.read_parquet_sink(spark, sink).collect()) == ["PF1", "PF1 ", "pf1"]
 
 
+def test_streaming_dedup_keeps_seen_rows_on_disk(spark, tmp_path):
+    """Payments made up for the test: each stands twice, in different files."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    values = {"codigo_proforma": F.concat(F.lit("PF"), F.col("id") % 50)}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PAGOS_RECIBIDOS]
+    src, sink, chk = (str(tmp_path / name) for name in ("src", "sink", "chk"))
+    spark.range(0, 100, numPartitions=2).select(*columns).write.parquet(src)
+    query = sp.start_payment_dedup(sp.payment_stream(spark, src), sink, chk)
+    assert spark.conf.get(provider, None) is None
+    query.awaitTermination()
+    assert sp.read_parquet_sink(spark, sink).count() == 50
+    metrics = query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+
+
 def test_command_line_daily_run(spark, small_dir, tmp_path):
     from saldo import jobs
 
